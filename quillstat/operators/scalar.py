@@ -16,3 +16,14 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn(key, F.lit(0))
     right = F.broadcast(one_row.withColumn(key, F.lit(0)))
     return left.join(right, key).drop(key)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Broadcast ``df`` when a row count shows it is small, else leave it to a shuffle join.
+
+    Used for dimension-derived sides (stores, holiday sets) whose size grows
+    with the data but is far below the fact table's.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -194,3 +194,9 @@ w AS (SELECT q.*, (SELECT min(total_sales) FROM v WHERE v.weekday_order = q.week
 SELECT w.*, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.weekday_order = w.weekday_order
              AND (total_sales < lower_whisker OR total_sales > upper_whisker)) AS n_outliers
 FROM w"""
+
+STREAM_DAILY_TOTALS_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT date, family, sum(sales) AS total_sales,
+       CAST(count(DISTINCT store_nbr) AS BIGINT) AS n_stores,
+       CAST(count(*) FILTER (WHERE sales IS NULL) AS BIGINT) AS n_missing
+FROM clean GROUP BY date, family"""

@@ -110,3 +110,31 @@ def fused_beta(a: np.ndarray, b: np.ndarray, u: np.ndarray) -> np.ndarray:
     p = b.size
     d = np.diff(np.eye(p), axis=0)
     return np.linalg.solve(a, b - d.T @ u)
+
+
+def fused_dual_at(a: np.ndarray, b: np.ndarray, lam: float) -> np.ndarray:
+    """Dual point of the fused regression at a given penalty ``lam``.
+
+    Walks the path from the top; between events the interior coordinates are
+    linear in the penalty, so the point at ``lam`` follows from the boundary
+    set in force there.
+    """
+    p = b.size
+    d = np.diff(np.eye(p), axis=0)
+    m = d @ np.linalg.solve(a, d.T)
+    c = d @ np.linalg.solve(a, b)
+    boundary = np.zeros(p - 1, dtype=bool)
+    signs = np.zeros(p - 1)
+    for kind, t, u in fused_path_knots(a, b):
+        if t < lam:
+            break
+        boundary = np.abs(np.abs(u) - t) <= 1e-9 * max(t, 1.0)
+        signs = np.where(boundary, np.sign(u), 0.0)
+    ii, bb = np.flatnonzero(~boundary), np.flatnonzero(boundary)
+    u = np.empty(p - 1)
+    if ii.size:
+        mii = m[np.ix_(ii, ii)]
+        rhs = c[ii] - (m[np.ix_(ii, bb)] @ (lam * signs[bb]) if bb.size else 0.0)
+        u[ii] = np.linalg.solve(mii, rhs)
+    u[bb] = lam * signs[bb]
+    return u

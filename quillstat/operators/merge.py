@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.operators.sales import sales_clean
+from quillstat.session import materialize
 from quillstat.sources.ingest import SALES_SCHEMA
 
 KEY = ["store_nbr", "family", "date"]
@@ -43,7 +44,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
     Only the date partitions present in the batch are read (partition
     pruning through the semi-join on date) and rewritten with dynamic
-    partition overwrite.  The merged rows are checkpointed to the shared work
+    partition overwrite.  The merged rows are written to the shared work
     folder first, so the write never reads the files it replaces.  Rows are
     clustered by date (two hashed buckets per date, so a busy date is split)
     so each date partition is written as few files.
@@ -54,9 +55,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     current = read_target(spark, path).join(F.broadcast(dates), "date", "left_semi")
     merged = (sales_clean(current.unionByName(incoming)).select(*COLUMNS)
               .repartition(F.col("date"), F.pmod(F.xxhash64("store_nbr"), F.lit(2))))
-    from quillstat.session import work_dir
-    work_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "merged_rows")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

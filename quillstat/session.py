@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -65,23 +65,36 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the work folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before this
+    point) and, unlike an eager ``checkpoint``, computes the frame only once.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``quillstat`` importable in Python workers (once per application).
+    """Make ``quillstat`` importable in local Python workers (once per application).
 
     Grouped pandas functions are pickled by reference to this package, so
-    workers must import it.  Where it is not installed on the workers, the
-    package is zipped on the driver and added with ``addPyFile``, which
-    serves it to every executor.
+    workers must import it.  On a cluster the package is submitted with the
+    job (``spark-submit --py-files quillstat.zip``) and nothing is done here.
+    In local mode the package is zipped into the session's work folder and
+    added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="quillstat-pyfiles-")
+    staging = fresh_path(spark, "pyfiles")
+    os.makedirs(staging)
     archive = os.path.join(staging, "quillstat.zip")
     import zipfile
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

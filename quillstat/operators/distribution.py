@@ -58,7 +58,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Box-plot statistics per group: quartiles, 1.5 IQR whiskers, outlier count.
 
-    Whiskers are the furthest observed values within 1.5 IQR of the box.
+    Whiskers reach the furthest observed values within 1.5 IQR of the box
+    and never end inside the box: the lower whisker is at most q1 and the
+    upper at least q3 (for 1, 2, 3, 10 they are 1 and 4.75).  Values beyond
+    the whiskers are the outliers.
     """
     ranked = value_counts_ranked(df, keys, value)
     q = ranked.groupBy(*keys).agg(
@@ -70,8 +73,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     joined = ranked.join(q, list(keys))
     v = F.col(value)
     whiskers = joined.groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("upper_whisker"))
+        F.least(F.min(F.when(v >= F.col("_lo_fence"), v)), F.max("q1"))
+        .alias("lower_whisker"),
+        F.greatest(F.max(F.when(v <= F.col("_hi_fence"), v)), F.max("q3"))
+        .alias("upper_whisker"))
     out = q.join(whiskers, list(keys))
     outliers = (ranked.join(whiskers, list(keys))
                 .groupBy(*keys).agg(F.sum(F.when(

@@ -164,9 +164,9 @@ WITH v AS (SELECT survived, fare FROM passenger_manifest WHERE fare IS NOT NULL)
 q AS (SELECT survived, CAST(count(*) AS BIGINT) AS n, quantile_cont(fare, 0.25) AS q1,
              quantile_cont(fare, 0.5) AS median, quantile_cont(fare, 0.75) AS q3
       FROM v GROUP BY survived),
-w AS (SELECT q.*, (SELECT min(fare) FROM v WHERE v.survived = q.survived
-                     AND fare >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
-                  (SELECT max(fare) FROM v WHERE v.survived = q.survived
-                     AND fare <= q3 + 1.5 * (q3 - q1)) AS upper_whisker FROM q)
+w AS (SELECT q.*, least(q1, (SELECT min(fare) FROM v WHERE v.survived = q.survived
+                     AND fare >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
+                  greatest(q3, (SELECT max(fare) FROM v WHERE v.survived = q.survived
+                     AND fare <= q3 + 1.5 * (q3 - q1))) AS upper_whisker FROM q)
 SELECT w.*, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.survived = w.survived
              AND (fare < lower_whisker OR fare > upper_whisker)) AS n_outliers FROM w"""

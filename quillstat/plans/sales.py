@@ -162,7 +162,7 @@ FROM clean GROUP BY store_nbr, family"""
 
 LAST_LEVEL_SQL = f"""WITH {CLEAN_SALES_CTE}
 SELECT store_nbr, family, max(date) AS last_date,
-       arg_max(sales, date) AS last_sales,
+       arg_max_null(sales, date) AS last_sales,
        arg_max(sales, date) FILTER (WHERE sales IS NOT NULL) AS last_nonnull_sales
 FROM clean GROUP BY store_nbr, family"""
 
@@ -186,10 +186,10 @@ q AS (SELECT weekday_label, weekday_order, CAST(count(*) AS BIGINT) AS n,
              quantile_cont(total_sales, 0.25) AS q1, quantile_cont(total_sales, 0.5) AS median,
              quantile_cont(total_sales, 0.75) AS q3
       FROM v GROUP BY weekday_label, weekday_order),
-w AS (SELECT q.*, (SELECT min(total_sales) FROM v WHERE v.weekday_order = q.weekday_order
-                     AND total_sales >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
-                  (SELECT max(total_sales) FROM v WHERE v.weekday_order = q.weekday_order
-                     AND total_sales <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+w AS (SELECT q.*, least(q1, (SELECT min(total_sales) FROM v WHERE v.weekday_order = q.weekday_order
+                     AND total_sales >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
+                  greatest(q3, (SELECT max(total_sales) FROM v WHERE v.weekday_order = q.weekday_order
+                     AND total_sales <= q3 + 1.5 * (q3 - q1))) AS upper_whisker
       FROM q)
 SELECT w.*, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.weekday_order = w.weekday_order
              AND (total_sales < lower_whisker OR total_sales > upper_whisker)) AS n_outliers

@@ -142,7 +142,10 @@ def with_lag(history: DataFrame, future: DataFrame, lag: int = 16) -> DataFrame:
     any payload; ``history`` must also hold ``sales``.
     """
     cols = [c for c in history.columns if c not in SERIES + ["date"]]
-    fut = future
+    # Hash the (small) future frame by series like the cleaned history, so the
+    # union keeps that partitioning and the per-series window needs no second
+    # exchange of the history.
+    fut = future.repartition(*SERIES)
     for c in cols:
         if c not in fut.columns:
             fut = fut.withColumn(c, F.lit(None).cast(history.schema[c].dataType))
@@ -177,7 +180,7 @@ def densify(history: DataFrame, future: DataFrame) -> DataFrame:
     carries the last non-null sales forward and marks which days were seen.
     """
     hist = history.select(*SERIES, "date", "sales")
-    fut = future.select(*SERIES, "date")
+    fut = future.select(*SERIES, "date").repartition(*SERIES)
     bounds = (hist.groupBy(*SERIES).agg(F.min("date").alias("lo"), F.max("date").alias("hmax"))
               .join(fut.groupBy(*SERIES).agg(F.max("date").alias("fmax")), SERIES, "left")
               .withColumn("hi", F.greatest("hmax", F.coalesce("fmax", "hmax"))))

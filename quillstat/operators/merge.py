@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quillstat.operators.sales import sales_clean
 from quillstat.session import materialize
 from quillstat.sources.ingest import SALES_SCHEMA
+from quillstat.sources.tables import write_partitioned
 
 KEY = ["store_nbr", "family", "date"]
 COLUMNS = [f.name for f in SALES_SCHEMA.fields]
@@ -45,19 +46,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     Only the date partitions present in the batch are read (partition
     pruning through the semi-join on date) and rewritten with dynamic
     partition overwrite.  The merged rows are written to the shared work
-    folder first, so the write never reads the files it replaces.  Rows are
-    clustered by date (two hashed buckets per date, so a busy date is split)
-    so each date partition is written as few files.
+    folder first, so the write never reads the files it replaces.  Each date
+    partition is written as files sized from the data (see
+    ``write_partitioned``).  A batch's distinct dates are bounded by the
+    calendar (a few thousand days), so they are broadcast to the pruning
+    semi-join.
     """
     create_target(spark, path)
     incoming = batch.select(*COLUMNS)
     dates = incoming.select("date").distinct()
     current = read_target(spark, path).join(F.broadcast(dates), "date", "left_semi")
-    merged = (sales_clean(current.unionByName(incoming)).select(*COLUMNS)
-              .repartition(F.col("date"), F.pmod(F.xxhash64("store_nbr"), F.lit(2))))
-    merged = materialize(merged, "merged_rows")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    merged = materialize(sales_clean(current.unionByName(incoming)).select(*COLUMNS),
+                         "merged_rows")
+    write_partitioned(merged, path, "date", mode="overwrite", dynamic=True)
 
 
 def batches_by_id(sales: DataFrame, bounds: list[int]) -> list[DataFrame]:

@@ -159,14 +159,34 @@ SELECT CAST(CASE embarked WHEN 'C' THEN 1 WHEN 'Q' THEN 2 WHEN 'S' THEN 3 END AS
        CAST(count(*) AS BIGINT) AS n
 FROM passenger_manifest WHERE embarked IS NOT NULL GROUP BY 1, 2"""
 
-FARE_BOX_STATS_SQL = """
-WITH v AS (SELECT survived, fare FROM passenger_manifest WHERE fare IS NOT NULL),
+FARE_BOX_CTES = """v AS (SELECT survived, fare FROM passenger_manifest WHERE fare IS NOT NULL),
 q AS (SELECT survived, CAST(count(*) AS BIGINT) AS n, quantile_cont(fare, 0.25) AS q1,
              quantile_cont(fare, 0.5) AS median, quantile_cont(fare, 0.75) AS q3
       FROM v GROUP BY survived),
 w AS (SELECT q.*, least(q1, (SELECT min(fare) FROM v WHERE v.survived = q.survived
                      AND fare >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
                   greatest(q3, (SELECT max(fare) FROM v WHERE v.survived = q.survived
-                     AND fare <= q3 + 1.5 * (q3 - q1))) AS upper_whisker FROM q)
+                     AND fare <= q3 + 1.5 * (q3 - q1))) AS upper_whisker FROM q)"""
+
+FARE_BOX_STATS_SQL = f"""WITH {FARE_BOX_CTES}
 SELECT w.*, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.survived = w.survived
              AND (fare < lower_whisker OR fare > upper_whisker)) AS n_outliers FROM w"""
+
+FARE_BOX_OUTLIERS_SQL = f"""WITH {FARE_BOX_CTES}
+SELECT p.passenger_id, p.survived, p.fare FROM passenger_manifest p JOIN w USING (survived)
+WHERE p.fare < w.lower_whisker OR p.fare > w.upper_whisker"""
+
+AGE_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(age AS DOUBLE) AS v FROM passenger_manifest WHERE age IS NOT NULL),
+r AS (SELECT min(v) AS mn, max(v) AS mx, (max(v) - min(v)) / 19.0 AS w FROM v),
+r2 AS (SELECT *, CASE WHEN w > 0 THEN (2 * floor((mn / (w / 2) - 1) / 2) + 1) * (w / 2)
+                 ELSE mn END AS lower0 FROM r),
+r3 AS (SELECT *, CASE WHEN w > 0 THEN greatest(1, CAST(ceil((mx - lower0) / w) AS INTEGER))
+                 ELSE 1 END AS nb FROM r2),
+b AS (SELECT CASE WHEN w > 0 THEN least(nb, greatest(1, CAST(ceil((v - lower0) / w) AS INTEGER)))
+                ELSE 1 END AS bin FROM v, r3),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+s AS (SELECT unnest(range(1, nb + 1)) AS bin, lower0, w FROM r3)
+SELECT CAST(s.bin AS INTEGER) AS bin, s.lower0 + (s.bin - 1) * s.w AS lower,
+       s.lower0 + s.bin * s.w AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM s LEFT JOIN c USING (bin)"""

@@ -178,7 +178,7 @@ FROM clean
 WHERE family = 'GROCERY STAPLES' AND date >= DATE '2016-01-01'
   AND store_nbr = (SELECT min(store_nbr) FROM clean)"""
 
-WEEKDAY_BOX_STATS_SQL = f"""WITH {CLEAN_SALES_CTE},
+WEEKDAY_BOX_CTES = f"""{CLEAN_SALES_CTE},
 d AS (SELECT date, sum(sales) AS total_sales FROM clean GROUP BY date),
 v AS (SELECT strftime(date, '%a') AS weekday_label, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday_order,
              total_sales FROM d WHERE total_sales IS NOT NULL),
@@ -190,11 +190,19 @@ w AS (SELECT q.*, least(q1, (SELECT min(total_sales) FROM v WHERE v.weekday_orde
                      AND total_sales >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
                   greatest(q3, (SELECT max(total_sales) FROM v WHERE v.weekday_order = q.weekday_order
                      AND total_sales <= q3 + 1.5 * (q3 - q1))) AS upper_whisker
-      FROM q)
+      FROM q)"""
+
+WEEKDAY_BOX_STATS_SQL = f"""WITH {WEEKDAY_BOX_CTES}
 SELECT w.*, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.weekday_order = w.weekday_order
              AND (total_sales < lower_whisker OR total_sales > upper_whisker)) AS n_outliers
 FROM w"""
 
+WEEKDAY_BOX_OUTLIERS_SQL = f"""WITH {WEEKDAY_BOX_CTES}
+SELECT v2.date, strftime(v2.date, '%a') AS weekday_label, v2.total_sales,
+       CASE WHEN v2.total_sales < w.lower_whisker THEN 'low' ELSE 'high' END AS side
+FROM d AS v2 JOIN w ON CAST(dayofweek(v2.date) + 1 AS INTEGER) = w.weekday_order
+WHERE v2.total_sales < w.lower_whisker OR v2.total_sales > w.upper_whisker"""
+
 STREAM_DAILY_TOTALS_SQL = f"""WITH {CLEAN_SALES_CTE}
 SELECT date, family, sum(sales) AS total_sales,
        CAST(count(DISTINCT store_nbr) AS BIGINT) AS n_stores,

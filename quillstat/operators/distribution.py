@@ -1,9 +1,9 @@
 """Exact distribution statistics: quantiles, box plots, histograms.
 
 Quantiles interpolate linearly between order statistics (position
-``1 + (n - 1) p``).  They are computed from value counts and a cumulative
-count per group, so a group's work is over its distinct values and spills to
-disk instead of being held in one in-memory buffer.
+``1 + (n - 1) p``).  They are computed from value counts and a running count
+per group that is split into value-range buckets, so a group's work is
+spread over many tasks and nothing holds a group's values in memory.
 """
 
 from __future__ import annotations
@@ -16,6 +16,37 @@ from pyspark.sql import functions as F
 from quillstat.operators.scalar import attach_row
 
 
+def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str = "c",
+                   buckets: int = 1024) -> DataFrame:
+    """Add ``hi`` (rows with a value up to this one, in ``value`` order), ``lo = hi - count``
+    and the group size ``n`` to a table of distinct (keys, value, count) rows.
+
+    A group's distinct values are cut into ``buckets`` value ranges at
+    approximate quantiles (a bounded sketch per group).  Bucket totals give
+    each bucket's offset through a window over at most ``buckets`` rows per
+    group, and values are ranked inside their (group, bucket) only, so no
+    task holds a whole group however many distinct values it has.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(
+        F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
+    v = F.col(value)
+    tagged = counts.join(bounds, list(keys)).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = (tagged.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_in_bucket"))
+              .withColumn("_offset", F.coalesce(F.sum("_in_bucket").over(before), F.lit(0)))
+              .withColumn("n", F.sum("_in_bucket").over(Window.partitionBy(*keys)))
+              .drop("_in_bucket"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (tagged.join(totals, [*keys, "_bucket"])
+            .withColumn("hi", F.col("_offset") + F.sum(count).over(within))
+            .withColumn("lo", F.col("hi") - F.col(count))
+            .drop("_bucket", "_offset"))
+
+
 def value_counts_ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Distinct (keys, value) with count, 0-based rank range [lo, hi) and group size n.
 
@@ -23,11 +54,7 @@ def value_counts_ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     """
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("hi", F.sum("c").over(w))
-            .withColumn("lo", F.col("hi") - F.col("c"))
-            .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))))
+    return running_counts(counts, keys, value)
 
 
 def _pick(pos, value: str):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillstat.functions.labels import safe_percent
+from quillstat.operators.scalar import attach_row
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -38,11 +39,13 @@ def conditional_counts(df: DataFrame, key: str, cls: str, positive: str,
 def share_of_total(counts: DataFrame, count_col: str = "count") -> DataFrame:
     """Each group's percentage of the total of ``count_col``.
 
-    The total is taken over the grouped rows (one per category), never over
-    the underlying table.
+    The total is a one-row aggregate over the grouped rows, broadcast to
+    every group, so no step gathers the groups into one task.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn("percentage", safe_percent(F.col(count_col), total))
+    total = counts.agg(F.sum(count_col).alias("_total"))
+    return (attach_row(counts, total)
+            .withColumn("percentage", safe_percent(F.col(count_col), F.col("_total")))
+            .drop("_total"))
 
 
 def top_n_with_ties(counts: DataFrame, key: str, count_col: str, n: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,22 @@ def test_required_columns_and_structure(spark):
     st = profile.table_structure(spark, df).orderBy("position").collect()
     assert [(r.column_name, r.spark_type, r.n_rows, r.n_columns) for r in st] == [
         ("a", "bigint", 1, 2), ("B", "string", 1, 2)]
+
+
+def test_exact_quantiles_across_buckets(spark):
+    rng = np.random.default_rng(11)
+    vals = {g: np.round(rng.gamma(2.0, 3.0, size=n), 2) for g, n in (("a", 700), ("b", 31),
+                                                                        ("c", 1))}
+    rows = [(g, float(v)) for g, arr in vals.items() for v in arr] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts = df.filter("v is not null").groupBy("g", "v").count().withColumnRenamed("count", "c")
+    ranked = dist.running_counts(counts, ["g"], "v", buckets=8).toPandas()
+    for g, arr in vals.items():
+        part = ranked[ranked["g"] == g].sort_values("v")
+        assert list(part["hi"]) == list(np.cumsum(part["c"]))
+        assert (part["n"] == arr.size).all()
+    q = {r.g: r for r in dist.exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9],
+                                               ["p10", "p50", "p90"]).collect()}
+    for g, arr in vals.items():
+        assert [q[g].p10, q[g].p50, q[g].p90] == pytest.approx(
+            list(np.quantile(arr, [0.1, 0.5, 0.9])))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.operators.distribution import quantile_aggs
+from quillstat.operators.distribution import quantile_aggs, running_counts
 from quillstat.operators.scalar import attach_row
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -117,7 +117,8 @@ def column_describe(df: DataFrame) -> DataFrame:
     info = (1 - sum f^3 / n^3) / (1 - 1/n^2) over value frequencies f;
     gmd = 2 sum_i (2i - n - 1) x_(i) / (n (n - 1)).  A value of frequency c
     occupying ranks lo+1 .. lo+c adds x c (2 lo + c - n) to the gmd sum, so
-    both come from the value counts and a cumulative count.
+    both come from the value counts and a running count (split into value
+    ranges, see ``running_counts``).  Text columns need counts only.
     """
     long = _long_values(df)
     key = F.coalesce(F.col("num").cast("string"), F.col("text"))
@@ -125,12 +126,13 @@ def column_describe(df: DataFrame) -> DataFrame:
               .groupBy("column_name", "numeric", "key", "num")
               .agg(F.count(F.lit(1)).alias("c")))
     present = counts.filter(F.col("key").isNotNull())
-    w = Window.partitionBy("column_name").orderBy("num", "key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (present.withColumn("hi", F.sum("c").over(w))
-              .withColumn("lo", F.col("hi") - F.col("c"))
-              .withColumn("n", F.sum("c").over(Window.partitionBy("column_name"))))
-    n = F.max("n")
+    numeric = running_counts(present.filter(F.col("numeric")), ["column_name"], "num")
+    text = (present.filter(~F.col("numeric"))
+            .withColumn("hi", F.lit(None).cast("bigint"))
+            .withColumn("lo", F.lit(None).cast("bigint"))
+            .withColumn("n", F.lit(None).cast("bigint")))
+    ranked = numeric.unionByName(text)
+    n = F.sum("c")
     gmd_term = F.col("num") * F.col("c") * (2 * F.col("lo") + F.col("c") - F.col("n"))
     qs = quantile_aggs("num", DESCRIBE_PROBS, [f"_q{i}" for i in range(len(DESCRIBE_PROBS))])
     stats = ranked.groupBy("column_name", "numeric").agg(

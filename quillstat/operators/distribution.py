@@ -8,6 +8,7 @@ spread over many tasks and nothing holds a group's values in memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 from quillstat.operators.scalar import attach_row
 
 
+# Distinct values ranked by one task at most, before a group is cut into value ranges.
+VALUES_PER_BUCKET = 100_000
+MAX_BUCKETS = 1024
+
+
 def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str = "c",
-                   buckets: int = 1024) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add ``hi`` (rows with a value up to this one, in ``value`` order), ``lo = hi - count``
     and the group size ``n`` to a table of distinct (keys, value, count) rows.
 
@@ -25,8 +31,20 @@ def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: st
     approximate quantiles (a bounded sketch per group).  Bucket totals give
     each bucket's offset through a window over at most ``buckets`` rows per
     group, and values are ranked inside their (group, bucket) only, so no
-    task holds a whole group however many distinct values it has.
+    task holds a whole group however many distinct values it has.  By
+    default the bucket count comes from the largest group's number of
+    distinct values (about ``VALUES_PER_BUCKET`` per bucket); groups small
+    enough for one task are ranked directly.
     """
+    if buckets is None:
+        widest = counts.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
+        buckets = min(MAX_BUCKETS, max(1, math.ceil((widest or 0) / VALUES_PER_BUCKET)))
+    if buckets <= 1:
+        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        return (counts.withColumn("hi", F.sum(count).over(upto))
+                .withColumn("lo", F.col("hi") - F.col(count))
+                .withColumn("n", F.sum(count).over(Window.partitionBy(*keys))))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))

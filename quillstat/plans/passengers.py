@@ -190,3 +190,27 @@ s AS (SELECT unnest(range(1, nb + 1)) AS bin, lower0, w FROM r3)
 SELECT CAST(s.bin AS INTEGER) AS bin, s.lower0 + (s.bin - 1) * s.w AS lower,
        s.lower0 + s.bin * s.w AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM s LEFT JOIN c USING (bin)"""
+
+# Passenger table columns in table order, with whether each is numeric.
+PASSENGER_COLUMNS = [
+    ("passenger_id", True), ("survived", True), ("pclass", True), ("name", False),
+    ("sex", False), ("age", True), ("sibsp", True), ("parch", True), ("ticket", False),
+    ("fare", True), ("cabin", False), ("embarked", False),
+]
+
+
+def _summary_sql(position: int, name: str, numeric: bool) -> str:
+    if numeric:
+        stats = (f"CAST(min({name}) AS DOUBLE), quantile_cont({name}, 0.25), "
+                 f"quantile_cont({name}, 0.5), avg({name}), quantile_cont({name}, 0.75), "
+                 f"CAST(max({name}) AS DOUBLE)")
+    else:
+        stats = ", ".join(["CAST(NULL AS DOUBLE)"] * 6)
+    kind = "numeric" if numeric else "text"
+    return (f"SELECT {position} AS position, '{name}' AS column_name, '{kind}' AS kind, "
+            f"CAST(count(*) AS BIGINT) AS n, CAST(count(*) - count({name}) AS BIGINT) AS n_missing, "
+            f"{stats} FROM passenger_manifest")
+
+
+PASSENGER_COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    _summary_sql(i + 1, name, numeric) for i, (name, numeric) in enumerate(PASSENGER_COLUMNS))

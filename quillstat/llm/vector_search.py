@@ -143,7 +143,9 @@ def top_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
                              "vec_id", "vector")
 
     units = dealt(queries, blocks, shards, True).union(dealt(packed, shards, blocks, False))
-    found = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+    # Units are small in bytes but not in work, so their number of partitions is fixed.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = units.repartition(partitions, "unit").sortWithinPartitions("unit").mapInArrow(
         _searcher(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -30,6 +30,8 @@ MIN_REVISIT_BYTES = 100
 #: Ranges closer than this are fetched together, up to the size of one read.
 MAX_GAP_BYTES, MAX_READ_BYTES = 64 << 10, 8 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Compressed records read by one task.
+TASK_BYTES = 4 << 20
 
 INDEX_TYPE = ("page_id long, url string, file string, offset long, length long, "
               "payload_digest string, payload_bytes long, record_type string, refers_to long")
@@ -205,7 +207,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ``html`` is null for revisits; ``intact`` tells whether the payload read
     has the digest that its record states.  An empty selection reads nothing.
     """
-    spread = (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # Index rows are small, but the tasks read what they point at.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    spread = (index.select("file", "offset", "length")
+              .repartitionByRange(1 + size // TASK_BYTES, "file", "offset")
               .sortWithinPartitions("file", "offset"))
     return spread.mapInArrow(
         _reader(folder), "page_id long, url string, payload_bytes long, payload_digest string, "

@@ -2,7 +2,7 @@
 
 A disguised word is read as the output of a noisy channel.  Every observed
 character may stand for one or more letters, separators between single letters
-for nothing, and a run of one letter for one or two of it.  Of all readings in
+for nothing, and a run of three or more equal letters for one or two.  Of all readings in
 this lattice, the Viterbi path under a character model is the restored word.
 """
 
@@ -41,6 +41,8 @@ class CharacterModel:
         letters = len(firsts) + 1
         self.pairs = {ab: log((n + 0.1) / (firsts[ab[0]] + 0.1 * letters)) for ab, n in pairs.items()}
         self.other = {a: log(0.1 / (n + 0.1 * letters)) for a, n in firsts.items()}
+        #: Mean cost of a letter; without it the shorter of two readings would always win.
+        self.letter = -sum(n * self.pairs[ab] for ab, n in pairs.items()) / max(sum(pairs.values()), 1)
 
     def step(self, a: str, b: str) -> float:
         found = self.pairs.get(a + b)
@@ -57,7 +59,8 @@ def lattice(word: str) -> list[tuple[str, ...]]:
         while run < len(letters) and letters[run] == letters[at]:
             run += 1
         single = tuple(STANDS_FOR.get(letters[at], letters[at]))
-        places.append(single if run - at == 1 else (*single, *(c + c for c in single)))
+        double = tuple(c + c for c in single)
+        places.append(single if run - at == 1 else double if run - at == 2 else single + double)
         at = run
     return places
 
@@ -71,7 +74,7 @@ def restore(word: str, model: CharacterModel) -> str:
             for reading in readings:
                 new = score + model.step(last, reading[0])
                 if len(reading) == 2:
-                    new += model.step(reading[0], reading[1])
+                    new += model.step(reading[0], reading[1]) + model.letter
                 if reading[-1] not in after or new > after[reading[-1]][0]:
                     after[reading[-1]] = new, text + reading
         paths = after

@@ -170,7 +170,9 @@ class LanguageModel:
         if self.usual is not None:
             # The mean over n characters varies by about 2 nats / sqrt(n) besides the texts' own spread.
             spread = np.sqrt(self.usual[best, 1] ** 2 + 4 / np.maximum(size, 1))
-            rejected |= lowest > self.usual[best, 0] + DEVIATIONS * spread
+            # Odd documents of a known language stay: they lie well below a guess at every letter.
+            halfway = (self.usual[best, 0] - self.unseen) / 2
+            rejected |= lowest > np.maximum(halfway, self.usual[best, 0] + DEVIATIONS * spread)
         langs = [self.langs[b] if ok else UNKNOWN for b, ok in zip(best, readable)]
         return langs, score.tolist(), rejected.tolist()
 

@@ -68,9 +68,9 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
 
 def trigram_postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Inverted index of the named trigrams: one row for each trigram and document that holds it."""
-    lowered = texts.select("doc_id", F.lower("text").alias("low"))
+    lowered = texts.select("row_key", F.lower("text").alias("low"))
     present = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return lowered.select(F.explode(present).alias("trigram"), "doc_id")
+    return lowered.select(F.explode(present).alias("trigram"), "row_key")
 
 
 def candidate_documents(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
@@ -85,10 +85,36 @@ def candidate_documents(postings: DataFrame, queries: dict[str, list[frozenset[s
     lookup = F.create_map(*[x for t, wanted in uses.items() for x in (
         F.lit(t), F.array(*[F.struct(F.lit(n).alias("query"), F.lit(size).alias("size"),
                                      F.lit(kind).alias("kind")) for n, size, kind in wanted]))])
-    return (postings.select("doc_id", "trigram", F.explode(lookup[F.col("trigram")]).alias("q"))
-            .groupBy("doc_id", "q").agg(F.count_distinct("trigram").alias("present"))
+    return (postings.select("row_key", "trigram", F.explode(lookup[F.col("trigram")]).alias("q"))
+            .groupBy("row_key", "q").agg(F.count_distinct("trigram").alias("present"))
             .where("present = q.size")
-            .groupBy("doc_id").agg(F.collect_set("q.kind").alias("kinds")))
+            .groupBy("row_key").agg(F.collect_set("q.kind").alias("kinds")))
+
+
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, so that null and repeated ids do no harm."""
+    return F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit("")))
+
+
+def _keyed_secrets(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``doc_id``, ``row_key`` and the sorted ``secrets`` of every row."""
+    texts = docs.select("doc_id", _row_key(docs).alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
+    none = F.array().cast(f"array<{_SPAN}>")
+    queries = {r.kind: trigram_query(r.pattern) for r in rules}
+    indexed = {kind: query for kind, query in queries.items() if query}
+    scanned = texts.select("doc_id", "row_key", F.concat(none, *[
+        _spans(F.col("text"), r, i) for i, r in enumerate(rules) if r.kind not in indexed]).alias("scanned"))
+    if not indexed:
+        return scanned.select("doc_id", "row_key", F.array_sort("scanned").alias("secrets"))
+    postings = materialize(
+        trigram_postings(texts, sorted({t for q in indexed.values() for s in q for t in s})), "postings")
+    candidates = materialize(candidate_documents(postings, indexed), "secret-candidates")
+    verified = texts.join(candidates, "row_key").select("row_key", F.concat(*[
+        F.when(F.array_contains("kinds", r.kind), _spans(F.col("text"), r, i)).otherwise(none)
+        for i, r in enumerate(rules) if r.kind in indexed]).alias("verified"))
+    matched = materialize(verified.where(F.size("verified") > 0), "secret-matches").dropDuplicates(["row_key"])
+    return scanned.join(matched, "row_key", "left").select(
+        "doc_id", "row_key", F.array_sort(F.concat("scanned", F.coalesce("verified", none))).alias("secrets"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -100,27 +126,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     of one rule never overlap, matches of different rules may.  Null and empty
     texts have none, and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    queries = {r.kind: trigram_query(r.pattern) for r in rules}
-    indexed = {kind: query for kind, query in queries.items() if query}
-    everywhere = [_spans(F.col("text"), r, i) for i, r in enumerate(rules) if r.kind not in indexed]
-    key = F.xxhash64("text").alias("text_key")
-    scanned = texts.select(
-        "doc_id", key, F.concat(F.array().cast(f"array<{_SPAN}>"), *everywhere).alias("scanned"))
-    if not indexed:
-        return scanned.select("doc_id", F.array_sort("scanned").alias("secrets"))
-    postings = materialize(
-        trigram_postings(texts, sorted({t for q in indexed.values() for s in q for t in s})), "postings")
-    candidates = materialize(candidate_documents(postings, indexed), "secret-candidates")
-    verified = texts.join(candidates, "doc_id").select("doc_id", key, F.concat(*[
-        F.when(F.array_contains("kinds", r.kind), _spans(F.col("text"), r, i))
-        .otherwise(F.array().cast(f"array<{_SPAN}>"))
-        for i, r in enumerate(rules) if r.kind in indexed]).alias("verified"))
-    matched = materialize(verified.where(F.size("verified") > 0), "secret-matches").dropDuplicates(
-        ["doc_id", "text_key"])
-    return scanned.join(matched, ["doc_id", "text_key"], "left").select(
-        "doc_id", F.array_sort(F.concat(
-            "scanned", F.coalesce("verified", F.array().cast(f"array<{_SPAN}>")))).alias("secrets"))
+    return _keyed_secrets(docs, rules).select("doc_id", "secrets")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -129,8 +135,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     Overlapping secrets get one mark.  ``n_chars``, where present, follows the
     new text.  Documents without secrets are unchanged, null texts stay null.
     """
-    found = materialize(find_secrets(docs).where(F.size("secrets") > 0), "secrets-found").dropDuplicates(
-        ["doc_id"]).select(F.col("doc_id").alias("_secret_doc"), F.col("secrets").alias("_secrets"))
+    found = materialize(_keyed_secrets(docs, RULES).where(F.size("secrets") > 0), "secrets-found").dropDuplicates(
+        ["row_key"]).select(F.col("row_key").alias("_secret_row"), F.col("secrets").alias("_secrets"))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -143,7 +149,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     clean = F.aggregate("_secrets", start, step, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    joined = docs.join(found, F.col("doc_id") == F.col("_secret_doc"), "left").withColumn(
+    joined = docs.join(found, _row_key(docs) == F.col("_secret_row"), "left").withColumn(
         "text", F.when(F.col("_secrets").isNull() | text.isNull(), text).otherwise(clean))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(

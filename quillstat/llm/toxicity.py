@@ -110,7 +110,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     if not telling:
         return ToxicityModel(characters, {}, base)
     counted = CountVectorizerModel.from_vocabulary(telling, inputCol="words", outputCol="features", minTF=1.0)
-    fitted = LogisticRegression(labelCol="toxic", regParam=1e-3, maxIter=50, standardization=False).fit(
+    fitted = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=50, standardization=False).fit(
         counted.setBinary(True).transform(words).select("toxic", "features"))
     weights = dict(zip(telling, map(float, fitted.coefficients.toArray())))
     return ToxicityModel(characters, weights, float(fitted.intercept))

@@ -66,7 +66,7 @@ def _quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, rows = [], []
         for vec_id, vector in zip(batch.column("vec_id").to_pylist(), batch.column("embedding")):
-            if not vector.is_valid or vector.values.null_count:
+            if vec_id is None or not vector.is_valid or vector.values.null_count:
                 continue
             values = np.floor(256 * vector.values.to_numpy(zero_copy_only=False).astype(np.float64))
             if np.isfinite(values).all():
@@ -121,8 +121,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     Rows for which the SQL condition ``is_query`` holds are queries.  Components
     are floor(256 * x).  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; equal scores go to the smaller vec_id, and a query with fewer
-    than ``k`` partners gets all of them.  Vectors that are null or hold a null
-    or non-finite component take no part; a shorter vector counts as followed
+    than ``k`` partners gets all of them.  Vectors that are null, without a
+    vec_id or with a null or non-finite component take no part; a shorter vector counts as followed
     by zeros.  Rows that repeat the query's own id are not its partners.
     """
     spark = vectors.sparkSession

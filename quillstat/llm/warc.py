@@ -45,10 +45,10 @@ def open_store(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), path
 
 
-def record_bytes(kind: str, url: str | None, page_id: int, refers_to: int | None, digest: str,
+def record_bytes(kind: str, url: str | None, page_id: int | None, refers_to: int | None, digest: str,
                  size: int, payload: bytes) -> bytes:
     """One compressed WARC/1.1 record; a revisit names the page that holds its payload."""
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
              "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{digest}",
              f"X-Payload-Length: {size}"]
     if url is not None:
@@ -68,6 +68,12 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
+def _page_number(record_id: str | None) -> int | None:
+    """The page in ``<urn:page:N>``; none if the record or its number is missing."""
+    number = (record_id or "<urn:page:>")[10:-1]
+    return int(number) if number else None
+
+
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         digests, sizes = [], []
@@ -124,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     Of rows with equal payloads of at least ``MIN_REVISIT_BYTES``, the one with
     the smallest page_id holds the payload and the others refer to it.  Null
-    html is an empty payload, a null url leaves its header out, and rows that
+    html is an empty payload, a null url or page_id leaves its value out, and rows that
     repeat a page_id with an equal payload are all responses if that id is the
     smallest.  An empty table writes no archive and gives an empty index.
     """
@@ -180,12 +186,12 @@ def _reader(folder: str):
                         fields, payload = parse_record(chunk[begin:begin + r["length"]])
                         refers = fields.get("WARC-Refers-To")
                         out.append({
-                            "page_id": int(fields["WARC-Record-ID"][10:-1]),
+                            "page_id": _page_number(fields["WARC-Record-ID"]),
                             "url": fields.get("WARC-Target-URI"),
                             "payload_bytes": int(fields["X-Payload-Length"]),
                             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                             "record_type": fields["WARC-Type"],
-                            "refers_to": int(refers[10:-1]) if refers else None,
+                            "refers_to": _page_number(refers),
                             "intact": refers is not None or hashlib.sha256(payload).hexdigest()
                             == fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                             "html": payload.decode() if refers is None else None})

@@ -17,10 +17,12 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 _SIGNS = re.escape("".join(STANDS_FOR))
 _SEPARATORS = r" .\-_*"
+#: Letters and signs that count when set apart; the others are too often punctuation.
+_APART = r"(?:[^\W\d_]|[013457@$])"
 
 #: Words mixing letters with signs, three equal letters in a row, or four single letters set apart.
 DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_]|[{_SIGNS}])(?:[{_SEPARATORS}](?:[^\W\d_]|[{_SIGNS}])(?![^\W_])){{3,}}"
+    rf"(?<![^\W_]){_APART}(?:[{_SEPARATORS}]{_APART}(?![^\W_])){{3,}}"
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
     rf"|[{_SIGNS}]*[^\W\d_]+[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*"
     rf"|[{_SIGNS}]+[^\W\d_]{{2,}}(?:[^\W\d_]|[{_SIGNS}])*")

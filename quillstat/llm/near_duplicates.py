@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm.components import connected_components
+from quillstat.llm.idfilter import likely_members
 from quillstat.llm.textscan import (NON_SPACE, mix, pair_shingles, text_slices, word_bounds,
                                     word_hashes)
 from quillstat.session import materialize, ship_package
@@ -238,7 +239,8 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, candidates: DataFrame
     units = placed.withColumn("other", F.explode(others)).select(
         "doc_id", "bits",
         F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
-    spread = units.join(texts, "doc_id").repartition("unit").sortWithinPartitions("unit")
+    # Most texts are in no group; they are left out before the join shuffles them.
+    spread = units.join(likely_members(texts, grouped, "doc_id"), "doc_id").repartition("unit").sortWithinPartitions("unit")
     return materialize(
         spread.select("unit", "doc_id", "bits", "text").mapInArrow(_confirm, "a long, b long"),
         "confirmed")

@@ -2,6 +2,7 @@ import numpy as np
 
 from quillstat.llm import near_duplicates as nd
 from quillstat.llm.components import connected_components
+from quillstat.llm.idfilter import likely_members
 
 from .conftest import WORDS
 
@@ -73,3 +74,10 @@ def test_long_chain_is_one_component(spark):
 
 def test_empty_table(documents):
     assert nd.near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_id_filter_keeps_all_members_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'x' AS text")
+    kept = likely_members(rows, rows.where("doc_id % 100 = 3"), "doc_id")
+    assert kept.where("doc_id % 100 = 3").count() == 200 and kept.count() < 220
+    assert likely_members(rows, rows.limit(0), "doc_id").count() == 0

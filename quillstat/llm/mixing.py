@@ -158,7 +158,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed documents themselves: each one as often as it is taken, numbered by ``copy``."""
     taken = materialize(mix_sources(docs), "mix").groupBy(F.col("doc_id").alias("_mix_doc")).agg(
         F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(taken, F.col("doc_id") == F.col("_mix_doc"))
+    # One row per document has no bound, so it is never sent to every task.
+    return (docs.join(taken.hint("merge"), F.col("doc_id") == F.col("_mix_doc"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*[c for c in docs.columns if c != "copy"], "copy"))
 

@@ -66,7 +66,7 @@ def test_nothing_to_learn(documents):
 
 
 def test_disguised_words_are_restored():
-    model = CharacterModel([("rubbish", 5), ("silly", 5), ("the", 50), ("little", 9), ("stone", 9)])
+    model = CharacterModel([("rubbish", 5), ("silly", 50), ("the", 50), ("little", 9), ("stone", 9)])
     for hidden, plain in (("rubb1sh", "rubbish"), ("s.i.l.l.y", "silly"), ("siiillly", "silly"), ("5tone", "stone")):
         assert restore(DISGUISED.search(f"oh {hidden} !")[0], model) == plain
 

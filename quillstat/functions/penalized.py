@@ -56,6 +56,7 @@ def fused_path_knots(a: np.ndarray, b: np.ndarray, max_knots: int | None = None)
     boundary = np.zeros(mdim, dtype=bool)
     signs = np.zeros(mdim)
     lam_now = np.inf
+    left_now: set[int] = set()
     events = []
     for _ in range(4 * mdim + 10):
         inter = ~boundary
@@ -75,8 +76,10 @@ def fused_path_knots(a: np.ndarray, b: np.ndarray, max_knots: int | None = None)
                 if den == 0:
                     continue
                 t = av[pos] / den
-                if 0 < t < lam_now * (1 - 1e-12) and t > best:
-                    best, kind, idx, sgn = t, "hit", i, s
+                # Several groups may split at one penalty; a group that has just closed stays closed there.
+                limit = lam_now * (1 - 1e-12) if i in left_now else lam_now * (1 + 1e-9)
+                if 0 < t < limit and t > best:
+                    best, kind, idx, sgn = min(t, lam_now), "hit", i, s
         if bb.size:
             ub = signs[bb]
             e = c[bb] - (m[np.ix_(bb, ii)] @ av if ii.size else 0.0)
@@ -88,6 +91,8 @@ def fused_path_knots(a: np.ndarray, b: np.ndarray, max_knots: int | None = None)
                         best, kind, idx, sgn = t, "leave", i, 0.0
         if kind is None:
             break
+        if best < lam_now * (1 - 1e-12):
+            left_now.clear()
         lam_now = best
         u = np.empty(mdim)
         u[ii] = av - lam_now * dv
@@ -99,9 +104,12 @@ def fused_path_knots(a: np.ndarray, b: np.ndarray, max_knots: int | None = None)
         else:
             boundary[idx] = False
             signs[idx] = 0.0
+            left_now.add(idx)
         events.append((kind, lam_now, u.copy()))
         if max_knots is not None and sum(k == "hit" for k, _, _ in events) >= max_knots:
             break
+    else:
+        raise RuntimeError("the penalty path did not end")
     return events
 
 

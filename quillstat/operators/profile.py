@@ -141,7 +141,7 @@ def column_describe(df: DataFrame) -> DataFrame:
         (F.sum(F.col("num") * F.col("c")) / n).alias("mean"),
         F.try_divide(1 - F.sum(F.pow(F.col("c").cast("double"), 3)) / F.pow(n.cast("double"), 3),
                      1 - 1 / F.pow(n.cast("double"), 2)).alias("info"),
-        F.try_divide(2 * F.sum(gmd_term), (n * (n - 1)).cast("double")).alias("gmd"),
+        F.try_divide(2 * F.sum(gmd_term), n.cast("double") * (n - 1)).alias("gmd"),
         *qs)
     missing = (counts.groupBy("column_name", "numeric")
                .agg(F.sum(F.when(F.col("key").isNull(), F.col("c")).otherwise(0))

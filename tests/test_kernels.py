@@ -143,3 +143,9 @@ def test_fused_path_certificate():
         beta = fused_beta(a, b, u)
         assert np.allclose(a @ beta - b + d.T @ u, 0, atol=1e-8)
         assert np.max(np.abs(u)) <= lam * (1 + 1e-9)
+
+
+def test_tied_splits_of_the_regression_path_count_separately():
+    from quillstat.functions.penalized import fused_path_knots
+    events = fused_path_knots(np.eye(4), np.array([10.0, 0.0, 0.0, 10.0]))
+    assert [round(lam, 9) for kind, lam, _ in events if kind == "hit"][:2] == [5.0, 5.0]

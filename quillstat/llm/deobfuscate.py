@@ -26,29 +26,29 @@ DISGUISED = re.compile(
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
     rf"|[{_SIGNS}]*[^\W\d_]+[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*"
     rf"|[{_SIGNS}]+[^\W\d_]{{2,}}(?:[^\W\d_]|[{_SIGNS}])*")
+#: Four or more single letters set apart by blanks.
+SPACED = re.compile(rf"(?<!\S){_APART}(?: {_APART}(?!\S)){{3,}}")
 #: Longer finds are keys or digests, not words.
 MAX_WORD = 40
 
 
 class CharacterModel:
-    """Character pairs of known words, smoothed; ``^`` begins and ``$`` ends a word."""
+    """Letters of known words after the two letters before; ``^`` begins and ``$`` ends a word."""
 
     def __init__(self, words: Iterable[tuple[str, int]]):
-        pairs: dict[str, int] = {}
-        firsts: dict[str, int] = {}
+        counts: dict[str, int] = {}
         for word, n in words:
-            for a, b in zip("^" + word, word + "$"):
-                pairs[a + b] = pairs.get(a + b, 0) + n
-                firsts[a] = firsts.get(a, 0) + n
-        letters = len(firsts) + 1
-        self.pairs = {ab: log((n + 0.1) / (firsts[ab[0]] + 0.1 * letters)) for ab, n in pairs.items()}
-        self.other = {a: log(0.1 / (n + 0.1 * letters)) for a, n in firsts.items()}
-        #: Mean cost of a letter; without it the shorter of two readings would always win.
-        self.letter = -sum(n * self.pairs[ab] for ab, n in pairs.items()) / max(sum(pairs.values()), 1)
+            marked = f"^^{word}$"
+            for at in range(2, len(marked)):
+                for part in (marked[at - 2:at + 1], marked[at - 2:at] + "_", marked[at - 1:at + 1], marked[at - 1] + "_"):
+                    counts[part] = counts.get(part, 0) + n
+        self.counts = counts
 
-    def step(self, a: str, b: str) -> float:
-        found = self.pairs.get(a + b)
-        return self.other.get(a, -12.0) if found is None else found
+    def step(self, before: str, letter: str) -> float:
+        """Log-probability of a letter after two others, eased by that after one."""
+        seen = self.counts.get
+        after_one = (seen(before[1] + letter, 0) + 0.1) / (seen(before[1] + "_", 0) + 4)
+        return log((seen(before + letter, 0) + after_one) / (seen(before + "_", 0) + 1))
 
 
 def lattice(word: str) -> list[tuple[str, ...]]:
@@ -69,15 +69,16 @@ def lattice(word: str) -> list[tuple[str, ...]]:
 
 def restore(word: str, model: CharacterModel) -> str:
     """The most likely reading of a disguised word."""
-    paths = {"^": (0.0, "")}
+    paths = {"^^": (0.0, "")}
     for readings in lattice(word):
         after: dict[str, tuple[float, str]] = {}
         for last, (score, text) in paths.items():
             for reading in readings:
-                new = score + model.step(last, reading[0])
-                if len(reading) == 2:
-                    new += model.step(reading[0], reading[1]) + model.letter
-                if reading[-1] not in after or new > after[reading[-1]][0]:
-                    after[reading[-1]] = new, text + reading
+                new, end = score, last
+                for letter in reading:
+                    new += model.step(end, letter)
+                    end = end[1] + letter
+                if end not in after or new > after[end][0]:
+                    after[end] = new, text + reading
         paths = after
     return max((score + model.step(last, "$"), text) for last, (score, text) in paths.items())[1]

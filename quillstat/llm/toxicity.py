@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.llm.deobfuscate import DISGUISED, MAX_WORD, CharacterModel, restore
+from quillstat.llm.deobfuscate import DISGUISED, MAX_WORD, SPACED, CharacterModel, restore
 from quillstat.llm.language import fold
 from quillstat.session import materialize, ship_package
 from quillstat.sources.tables import read_table
@@ -29,21 +29,57 @@ MAX_FIT_ROWS, MAX_FEATURES = 20_000, 20_000
 MODEL_WORDS = 20_000
 #: First letters shared by forms of one word count as a feature of their own.
 STEM = 5
-MAX_STORED = 200_000
+MAX_STORED = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+_DRAWN_OUT = re.compile(r"(.)\1\1")
 
 
-def text_features(text: str, restored) -> set[str]:
-    """Distinct lower-case words of a text, the restored ones and the stems of long ones."""
-    low = text.lower()
-    words = set(_WORD.findall(low))
-    if restored is not None:
-        words.update(restored(m[0]) for m in DISGUISED.finditer(low) if len(m[0]) <= MAX_WORD)
+def token_features(token: str, restored) -> set[str]:
+    """Words of a lower-case token, their restored forms and the stems of long ones."""
+    words = set(_WORD.findall(token))
+    if restored is not None and not (token.isalpha() and len(words) == 1 and not _DRAWN_OUT.search(token)):
+        words.update(restored(m[0]) for m in DISGUISED.finditer(token) if len(m[0]) <= MAX_WORD)
     words.update({w[:STEM] + "*" for w in words if len(w) > STEM})
     return words
 
 
+def spaced_features(text: str, restored) -> set[str]:
+    """Features of words whose letters are set apart by blanks."""
+    found = {restored(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 2 * MAX_WORD}
+    return found | {w[:STEM] + "*" for w in found if len(w) > STEM}
+
+
+def text_features(text: str, restored) -> set[str]:
+    """Distinct features of a whole text; without ``restored``, disguised words stay as they are."""
+    low = text.lower()
+    words = set().union(*(token_features(t, restored) for t in set(low.split())))
+    return words if restored is None else words | spaced_features(low, restored)
+
+
+class TellingWords:
+    """Finds the features that a model weighs; each distinct token is read once."""
+
+    def __init__(self, model: "ToxicityModel"):
+        self.weights, self.restored = model.weights.keys(), Restorer(model.characters)
+        self.seen: set[str] = set()
+        self.telling: dict[str, set[str]] = {}
+
+    def __call__(self, text: str) -> set[str]:
+        low = text.lower()
+        tokens = set(low.split())
+        new = tokens - self.seen
+        if len(self.seen) + len(new) > MAX_STORED:
+            self.seen, self.telling, new = set(), {}, tokens
+        for token in new:
+            found = token_features(token, self.restored) & self.weights
+            if found:
+                self.telling[token] = found
+        self.seen |= new
+        words = set().union(*(self.telling[t] for t in tokens & self.telling.keys()))
+        return words | (spaced_features(low, self.restored) & self.weights)
+
+
 class Restorer:
     """Restores disguised words and remembers the latest ones."""
 
@@ -148,9 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restored = Restorer(shared.value.characters)
+        telling = TellingWords(shared.value)
         for batch in batches:
-            scores = [shared.value.score(text_features(t.as_py() or "", restored)) for t in batch.column("text")]
+            scores = [shared.value.score(telling(t.as_py() or "")) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 

@@ -8,7 +8,6 @@ spread over many tasks and nothing holds a group's values in memory.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,39 +16,34 @@ from pyspark.sql import functions as F
 from quillstat.operators.scalar import attach_row
 
 
-# Distinct values ranked by one task at most, before a group is cut into value ranges.
-VALUES_PER_BUCKET = 100_000
-MAX_BUCKETS = 1024
+# Value ranges that each group's distinct values are cut into.
+VALUE_RANGES = 16
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``groups`` (one row per group) to its rows; null keys match each other."""
+    for i, k in enumerate(keys):
+        groups = groups.withColumnRenamed(k, f"_key{i}")
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return rows.join(groups, same).drop(*[f"_key{i}" for i in range(len(keys))])
 
 
 def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str = "c",
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int = VALUE_RANGES) -> DataFrame:
     """Add ``hi`` (rows with a value up to this one, in ``value`` order), ``lo = hi - count``
     and the group size ``n`` to a table of distinct (keys, value, count) rows.
 
     A group's distinct values are cut into ``buckets`` value ranges at
-    approximate quantiles (a bounded sketch per group).  Bucket totals give
-    each bucket's offset through a window over at most ``buckets`` rows per
-    group, and values are ranked inside their (group, bucket) only, so no
-    task holds a whole group however many distinct values it has.  By
-    default the bucket count comes from the largest group's number of
-    distinct values (about ``VALUES_PER_BUCKET`` per bucket); groups small
-    enough for one task are ranked directly.
+    approximate quantiles (a bounded sketch per group).  Range totals give
+    each range's offset through a window over at most ``buckets`` rows per
+    group, and values are ranked inside their (group, range) only, so no
+    task ranks a whole group.  Groups with a null key are kept.
     """
-    if buckets is None:
-        widest = counts.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
-        buckets = min(MAX_BUCKETS, max(1, math.ceil((widest or 0) / VALUES_PER_BUCKET)))
-    if buckets <= 1:
-        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return (counts.withColumn("hi", F.sum(count).over(upto))
-                .withColumn("lo", F.col("hi") - F.col(count))
-                .withColumn("n", F.sum(count).over(Window.partitionBy(*keys))))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
     v = F.col(value)
-    tagged = counts.join(bounds, list(keys)).withColumn(
+    tagged = _join_groups(counts, bounds, keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -59,7 +53,7 @@ def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: st
               .drop("_in_bucket"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (tagged.join(totals, [*keys, "_bucket"])
+    return (_join_groups(tagged, totals, [*keys, "_bucket"])
             .withColumn("hi", F.col("_offset") + F.sum(count).over(within))
             .withColumn("lo", F.col("hi") - F.col(count))
             .drop("_bucket", "_offset"))

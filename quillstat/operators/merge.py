@@ -1,9 +1,9 @@
-"""Keyed upsert of arriving sales rows into a date-partitioned Parquet table.
+"""Keyed upsert of arriving sales rows into a Parquet table.
 
-The larger id wins for each sales day (store_nbr, family, date).  A merge
-rewrites only the date partitions a batch touches, and it is idempotent and
-order-independent, so a batch applied twice or a job resumed after a stop
-gives the same table.
+The larger id wins for each sales day (store_nbr, family, date).  A merge only
+adds files: it appends the rows that beat the table's, and readers keep the
+winner of each sales day.  No file is replaced or deleted, so a stop at any
+point loses nothing, and merging a batch again adds what is still missing.
 """
 
 from __future__ import annotations
@@ -12,53 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.operators.sales import sales_clean
-from quillstat.session import materialize
 from quillstat.sources.ingest import SALES_SCHEMA
-from quillstat.sources.tables import write_partitioned
 
 KEY = ["store_nbr", "family", "date"]
 COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
-
-
 def create_target(spark: SparkSession, path: str) -> None:
-    """Create an empty date-partitioned target table if none exists."""
-    if _exists(spark, path):
-        return
-    empty = spark.createDataFrame([], SALES_SCHEMA)
-    empty.write.mode("overwrite").partitionBy("date").parquet(path)
+    """Create the target table if absent; rows of an existing one stay."""
+    spark.createDataFrame([], SALES_SCHEMA).write.mode("append").parquet(path)
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SALES_SCHEMA).parquet(path).select(*COLUMNS)
+    """The latest row of every sales day."""
+    return sales_clean(spark.read.schema(SALES_SCHEMA).parquet(path)).select(*COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert ``batch`` into the table at ``path`` (larger id wins per sales day).
 
-    Only the date partitions present in the batch are read (partition
-    pruning through the semi-join on date) and rewritten with dynamic
-    partition overwrite.  The merged rows are written to the shared work
-    folder first, so the write never reads the files it replaces.  Each date
-    partition is written as files sized from the data (see
-    ``write_partitioned``).  A batch's distinct dates are bounded by the
-    calendar (a few thousand days), so they are broadcast to the pruning
-    semi-join.
+    The batch's first and last day are passed to the scan of the table, whose
+    files are sorted by date, so only row groups of those days are read.
     """
     create_target(spark, path)
-    incoming = batch.select(*COLUMNS)
-    dates = incoming.select("date").distinct()
-    current = read_target(spark, path).join(F.broadcast(dates), "date", "left_semi")
-    merged = materialize(sales_clean(current.unionByName(incoming)).select(*COLUMNS),
-                         "merged_rows")
-    write_partitioned(merged, path, "date", mode="overwrite", dynamic=True)
+    days = batch.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if days["first"] is None:
+        return
+    stored = (spark.read.schema(SALES_SCHEMA).parquet(path)
+              .filter(F.col("date").between(F.lit(days["first"]), F.lit(days["last"])))
+              .select(*KEY, F.col("id").alias("_stored_id")))
+    incoming = sales_clean(batch.select(*COLUMNS))
+    beaten = [incoming[k] == stored[k] for k in KEY] + [stored["_stored_id"] >= incoming["id"]]
+    (incoming.join(stored, beaten, "left_anti").repartitionByRange("date", "store_nbr", "family")
+     .sortWithinPartitions("date").write.mode("append").parquet(path))
 
 
 def batches_by_id(sales: DataFrame, bounds: list[int]) -> list[DataFrame]:

@@ -165,6 +165,18 @@ def column_describe(df: DataFrame) -> DataFrame:
         .orderBy("_pos").drop("_pos"))
 
 
+def _plain_number(text):
+    """A number's text without an exponent: 1.2345678E7 becomes 12345678.0."""
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    plain = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest)))
+    sign = F.when(F.startswith(text, F.lit("-")), "-").otherwise("")
+    return F.when(text.rlike(r"\dE-?\d+$"), F.concat(sign, plain)).otherwise(text)
+
+
 def value_frequencies(df: DataFrame, max_levels: int = 20, extremes: int = 5) -> DataFrame:
     """Frequencies of low-cardinality columns; extremes of the others.
 
@@ -172,36 +184,31 @@ def value_frequencies(df: DataFrame, max_levels: int = 20, extremes: int = 5) ->
     'freq' row per value with its proportion of non-missing rows.  Others give
     'lowest' and 'highest' rows for their ``extremes`` smallest and largest
     distinct values (numeric order for numbers, binary order for text).
+    Each ranking keeps only its first rows, so every task cuts its own part
+    before the shuffle and no task sorts all values of a column.
     """
-    long = _long_values(df)
-    counts = (long.filter(F.col("text").isNotNull())
+    counts = (_long_values(df).filter(F.col("text").isNotNull())
               .groupBy("column_name", "numeric", "num", "text")
               .agg(F.count(F.lit(1)).alias("frequency")))
-    per_col = Window.partitionBy("column_name")
-    counts = (counts.withColumn("_levels", F.count(F.lit(1)).over(per_col))
-              .withColumn("_nonmissing", F.sum("frequency").over(per_col)))
-    asc = Window.partitionBy("column_name").orderBy(
-        F.asc_nulls_last("num"), F.asc("text"))
-    desc = Window.partitionBy("column_name").orderBy(
-        F.desc_nulls_last("num"), F.desc("text"))
-    counts = (counts.withColumn("_up", F.row_number().over(asc))
-              .withColumn("_down", F.row_number().over(desc)))
-    freq = counts.filter(F.col("_levels") <= max_levels).select(
-        "column_name", F.lit("freq").alias("kind"),
-        F.col("_up").cast("int").alias("rank"), F.col("text").alias("value"),
-        "frequency",
-        (F.col("frequency") / F.col("_nonmissing")).alias("proportion"))
-    wide = counts.filter(F.col("_levels") > max_levels)
-    low = wide.filter(F.col("_up") <= extremes).select(
-        "column_name", F.lit("lowest").alias("kind"), F.col("_up").cast("int").alias("rank"),
-        F.col("text").alias("value"), "frequency",
-        F.lit(None).cast("double").alias("proportion"))
-    high = wide.filter(F.col("_down") <= extremes).select(
-        "column_name", F.lit("highest").alias("kind"),
-        F.col("_down").cast("int").alias("rank"),
-        F.col("text").alias("value"), "frequency",
-        F.lit(None).cast("double").alias("proportion"))
-    return freq.unionByName(low).unionByName(high)
+    # One row per column of the table.
+    sizes = counts.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_levels"), F.sum("frequency").alias("_nonmissing"))
+    counts = counts.join(F.broadcast(sizes), "column_name")
+    value = F.when(F.col("numeric"), _plain_number(F.col("text"))).otherwise(F.col("text"))
+    up = [F.asc_nulls_last("num"), F.asc("text")]
+    down = [F.desc_nulls_last("num"), F.desc("text")]
+
+    def first(rows: DataFrame, kind: str, order, most: int, proportion) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+        return rows.withColumn("rank", rank).filter(F.col("rank") <= most).select(
+            "column_name", F.lit(kind).alias("kind"), "rank", value.alias("value"), "frequency",
+            proportion.cast("double").alias("proportion"))
+
+    few = counts.filter(F.col("_levels") <= max_levels)
+    many = counts.filter(F.col("_levels") > max_levels)
+    return (first(few, "freq", up, max_levels, F.col("frequency") / F.col("_nonmissing"))
+            .unionByName(first(many, "lowest", up, extremes, F.lit(None)))
+            .unionByName(first(many, "highest", down, extremes, F.lit(None))))
 
 
 def column_cardinality(df: DataFrame, names: Sequence[str]) -> DataFrame:

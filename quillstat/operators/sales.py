@@ -117,28 +117,23 @@ def distinct_stores(sales: DataFrame, family: str,
                          "store_nbr", "first_id")
 
 
-def first_store_of(sales: DataFrame, family: str) -> DataFrame:
-    """One-row frame: the first store (by row id) that sells ``family``."""
-    return distinct_stores(sales, family, max_stores=1).select("store_nbr")
-
-
-def series_slice(clean: DataFrame, family: str, since: str,
+def series_slice(sales: DataFrame, family: str, since: str,
                  store_nbr: int | None = None) -> DataFrame:
-    """One series from ``since`` on, in date order, with its 1-based position.
+    """One cleaned series of raw ``sales`` from ``since`` on, with its 1-based position.
 
-    Without ``store_nbr`` the smallest store present is used; it is found by a
-    one-row aggregate joined back, so nothing passes through the driver.
+    Without ``store_nbr`` the smallest store of the table is used; it is found
+    by a one-row aggregate joined back, so nothing passes through the driver.
+    All filters are part of the sales-day key and apply before the dedupe.
     """
-    rows = clean.filter((F.col("family") == F.lit(family))
+    rows = sales.filter((F.col("family") == F.lit(family))
                         & (F.col("date") >= F.lit(since).cast("date")))
     if store_nbr is None:
-        smallest = clean.agg(F.min("store_nbr").alias("_store"))
-        rows = rows.join(F.broadcast(smallest),
-                         rows["store_nbr"] == smallest["_store"]).drop("_store")
+        smallest = sales.agg(F.min("store_nbr").alias("_store"))
+        rows = rows.join(F.broadcast(smallest), F.col("store_nbr") == F.col("_store")).drop("_store")
     else:
         rows = rows.filter(F.col("store_nbr") == F.lit(store_nbr))
     pos = F.row_number().over(series_window("date"))
-    return rows.select("date", pos.cast("int").alias("position"), "sales")
+    return sales_clean(rows).select("date", pos.cast("int").alias("position"), "sales")
 
 
 def approx_weekday_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

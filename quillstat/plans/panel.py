@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from quillstat.operators import smoothing, timeseries as ts, trend
 from quillstat.operators.sales import SERIES, sales_clean
+from quillstat.operators.scalar import attach_row
 from quillstat.session import fresh_path
 from quillstat.sources import read_table
 
@@ -156,6 +157,21 @@ def forecast_submission(spark: SparkSession, folder: str, out_path: str | None =
     return spark.read.option("header", True).schema(SUBMISSION_SCHEMA).csv(path)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, horizon: int = LAG_DAYS,
+                      cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Mean absolute error per series and family when the last ``horizon`` days are forecast.
+
+    The held-out days reach neither the fit nor the lagged sales.
+    """
+    stores, holidays = _dims(spark, folder)
+    last = read_table(spark, folder, "store_sales").agg(F.max("date").alias("_last"))
+    rows = attach_row(_history(spark, folder, cut), last)
+    known = F.col("date") <= F.date_sub("_last", horizon)
+    held_out = rows.filter(~known).drop("_last")
+    design_rows = ts.design_rows(rows.filter(known).drop("_last"), held_out, stores, holidays, LAG_DAYS)
+    return trend.forecast_errors(trend.forecasts(trend.fit_panel(design_rows, lam)), held_out)
+
+
 def hierarchy_totals(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,
                      cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Daily actual, fitted and trend totals at store, state and overall level."""
@@ -208,8 +224,8 @@ def smoother_comparison(spark: SparkSession, folder: str, family: str = DEFAULT_
                         k: int = 30) -> DataFrame:
     """Original, fused and lasso values of one series since a start date."""
     from quillstat.operators.sales import series_slice
-    clean = sales_clean(read_table(spark, folder, "store_sales"))
-    one = series_slice(clean, family, since, store_nbr).filter(F.col("sales").isNotNull())
+    sales = read_table(spark, folder, "store_sales")
+    one = series_slice(sales, family, since, store_nbr).filter(F.col("sales").isNotNull())
     one = one.select(F.lit(0).cast("bigint").alias("store_nbr"),
                      F.lit(family).alias("family"), "date", "sales")
     return smoothing.smooth_all(one, k).select(

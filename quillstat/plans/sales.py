@@ -84,8 +84,7 @@ def distinct_stores(spark: SparkSession, folder: str, family: str = DEFAULT_FAMI
 def series_slice_since(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,
                        since: str = DEFAULT_CUT, store_nbr: int | None = None) -> DataFrame:
     """One store and family series from a start date on, in date order."""
-    clean = clean_sales(spark, folder)
-    return ops.series_slice(clean, family, since, store_nbr)
+    return ops.series_slice(read_table(spark, folder, "store_sales"), family, since, store_nbr)
 
 
 def approx_weekday_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,22 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists",
-                      rows_per_file: int = 1_000_000, dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by ``column`` with files of about ``rows_per_file`` rows.
+def write_partitioned(df: DataFrame, path: str, column: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a new table partitioned by ``column`` with files of about ``rows_per_file`` rows.
 
     The number of files per partition value comes from the row and value
     counts (one small aggregate), and rows are spread over those files by a
     hash, so a value holding a large share of the rows is written by several
-    tasks instead of one.  ``maxRecordsPerFile`` caps any file left too big.
-    With ``dynamic`` only the partition values present in ``df`` are replaced.
+    tasks instead of one.  ``maxRecordsPerFile`` splits any file left too big.
     """
     stats = df.agg(F.count(F.lit(1)).alias("rows"),
                    F.count_distinct(column).alias("values")).first()
     per_value = max(1, math.ceil(stats["rows"] / max(stats["values"], 1) / rows_per_file))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per_value))
-    writer = (df.repartition(F.col(column), salt).write.mode(mode)
-              .option("maxRecordsPerFile", 2 * rows_per_file))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    (df.repartition(F.col(column), salt).write.option("maxRecordsPerFile", 2 * rows_per_file)
+     .partitionBy(column).parquet(path))

@@ -4,9 +4,9 @@ Late corrections may revise any old day, so there is no watermark: the job
 keeps the latest row of every sales day in a keyed Parquet table (the
 upsert of ``quillstat.operators.merge``) and, for each micro-batch,
 recomputes the totals of only the dates that batch touched, overwriting
-those date partitions of the totals table.  Both writes are idempotent, so
-a micro-batch replayed after a failure (Structured Streaming's checkpoint
-records progress) yields the same tables.
+those date partitions of the totals table.  A micro-batch stopped halfway is
+replayed (Structured Streaming's checkpoint records progress) and writes all
+totals of its dates again, so the tables end up the same.
 """
 
 from __future__ import annotations

@@ -21,11 +21,12 @@ _SEPARATORS = r" .\-_*"
 _APART = r"(?:[^\W\d_]|[013457@$])"
 
 #: Words mixing letters with signs, three equal letters in a row, or four single letters set apart.
+#: They begin where a run of letters and signs does, so long runs are read once.
 DISGUISED = re.compile(
     rf"(?<![^\W_]){_APART}(?:[{_SEPARATORS}]{_APART}(?![^\W_])){{3,}}"
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
-    rf"|[{_SIGNS}]*[^\W\d_]+[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*"
-    rf"|[{_SIGNS}]+[^\W\d_]{{2,}}(?:[^\W\d_]|[{_SIGNS}])*")
+    rf"|(?<![^\W\d_])(?<![{_SIGNS}])(?:[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
+    rf"|[{_SIGNS}]*+[^\W\d_]++[{_SIGNS}]++[^\W\d_](?:[^\W\d_]|[{_SIGNS}])*+"
+    rf"|[{_SIGNS}]++[^\W\d_]{{2,}}+(?:[^\W\d_]|[{_SIGNS}])*+)")
 #: Four or more single letters set apart by blanks.
 SPACED = re.compile(rf"(?<!\S){_APART}(?: {_APART}(?!\S)){{3,}}")
 #: Longer finds are keys or digests, not words.

@@ -50,10 +50,19 @@ def spaced_features(text: str, restored) -> set[str]:
     return found | {w[:STEM] + "*" for w in found if len(w) > STEM}
 
 
-def text_features(text: str, restored) -> set[str]:
-    """Distinct features of a whole text; without ``restored``, disguised words stay as they are."""
+def text_features(text: str, restored, known: dict[str, tuple[str, ...]] | None = None) -> set[str]:
+    """Distinct features of a whole text; without ``restored``, disguised words stay as they are.
+
+    ``known`` holds the features of tokens read before, so each distinct token is read once.
+    """
     low = text.lower()
-    words = set().union(*(token_features(t, restored) for t in set(low.split())))
+    tokens = set(low.split())
+    known = {} if known is None else known
+    if len(known) > MAX_STORED:
+        known.clear()
+    for token in tokens - known.keys():
+        known[token] = tuple(token_features(token, restored))
+    words = set().union(*map(known.__getitem__, tokens))
     return words if restored is None else words | spaced_features(low, restored)
 
 
@@ -97,9 +106,9 @@ class Restorer:
 
 def _features(model):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restored = Restorer(model.value) if model is not None else None
+        restored, known = Restorer(model.value) if model is not None else None, {}
         for batch in batches:
-            words = [sorted(text_features(t or "", restored)) for t in batch.column("text").to_pylist()]
+            words = [sorted(text_features(t or "", restored, known)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], names=["toxic", "words"])
 

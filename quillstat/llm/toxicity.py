@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import exp, log
+from math import exp, fsum, log
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -60,8 +60,9 @@ def text_features(text: str, restored, known: dict[str, tuple[str, ...]] | None
     known = {} if known is None else known
     if len(known) > MAX_STORED:
         known.clear()
-    for token in tokens - known.keys():
-        known[token] = tuple(token_features(token, restored))
+    for token in tokens:
+        if token not in known:
+            known[token] = tuple(token_features(token, restored))
     words = set().union(*map(known.__getitem__, tokens))
     return words if restored is None else words | spaced_features(low, restored)
 
@@ -70,7 +71,7 @@ class TellingWords:
     """Finds the features that a model weighs; each distinct token is read once."""
 
     def __init__(self, model: "ToxicityModel"):
-        self.weights, self.restored = model.weights.keys(), Restorer(model.characters)
+        self.weights, self.restored = frozenset(model.weights), Restorer(model.characters)
         self.seen: set[str] = set()
         self.telling: dict[str, set[str]] = {}
 
@@ -85,7 +86,7 @@ class TellingWords:
             if found:
                 self.telling[token] = found
         self.seen |= new
-        words = set().union(*(self.telling[t] for t in tokens & self.telling.keys()))
+        words = set().union(*(self.telling[t] for t in tokens if t in self.telling))
         return words | (spaced_features(low, self.restored) & self.weights)
 
 
@@ -122,7 +123,7 @@ class ToxicityModel:
         self.characters, self.weights, self.base = characters, weights, base
 
     def score(self, words: set[str]) -> float:
-        total = self.base + sum(self.weights[w] for w in words & self.weights.keys())
+        total = self.base + fsum(self.weights[w] for w in words if w in self.weights)
         return 1 / (1 + exp(-max(-500.0, min(500.0, total))))
 
 

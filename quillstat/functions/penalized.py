@@ -13,14 +13,14 @@ def soft(v: float, t: float) -> float:
 
 
 def lasso_cd(corr: np.ndarray, rhs: np.ndarray, lam: float, active: np.ndarray,
-             tol: float = 1e-13, max_sweeps: int = 100000) -> np.ndarray:
+             tol: float = 1e-13, max_sweeps: int = 100000, start: np.ndarray | None = None) -> np.ndarray:
     """Coordinate descent for min 1/2 g'Cg - r'g + lam |g|_1 (C = corr, unit diagonal).
 
     ``active`` marks coordinates allowed to move (constant features stay 0).
     """
     p = rhs.size
-    g = np.zeros(p)
-    grad = rhs.copy()  # r - C g
+    g = np.zeros(p) if start is None else start.copy()
+    grad = rhs - corr @ g
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
@@ -38,6 +38,31 @@ def lasso_cd(corr: np.ndarray, rhs: np.ndarray, lam: float, active: np.ndarray,
     return g
 
 
+def lasso_solutions(corr: np.ndarray, rhs: np.ndarray, penalties: np.ndarray, active: np.ndarray,
+                    max_rounds: int = 2000) -> np.ndarray:
+    """Lasso coefficients at each of several falling penalties, one row per penalty.
+
+    A few sweeps from the solution before suggest which coefficients are not
+    zero; solving for these exactly ends the search once the result is optimal.
+    """
+    g, found = np.zeros(rhs.size), []
+    for lam in penalties:
+        for _ in range(max_rounds):
+            g = lasso_cd(corr, rhs, lam, active, max_sweeps=4, start=g)
+            on = np.flatnonzero(g)
+            exact = np.zeros(rhs.size)
+            try:
+                exact[on] = np.linalg.solve(corr[np.ix_(on, on)], rhs[on] - lam * np.sign(g[on]))
+            except np.linalg.LinAlgError:
+                continue
+            slack = np.abs(rhs - corr @ exact)[active]
+            if np.array_equal(np.sign(exact), np.sign(g)) and slack.max(initial=0.0) <= lam * (1 + 1e-7):
+                g = exact
+                break
+        found.append(g)
+    return np.array(found)
+
+
 def fused_path_knots(a: np.ndarray, b: np.ndarray, max_knots: int | None = None):
     """Dual path of min 1/2 beta'A beta - b'beta + lam sum |beta_{j+1} - beta_j|.
 

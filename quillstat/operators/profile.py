@@ -211,6 +211,26 @@ def value_frequencies(df: DataFrame, max_levels: int = 20, extremes: int = 5) ->
             .unionByName(first(many, "highest", down, extremes, F.lit(None))))
 
 
+def level_codebook(df: DataFrame, labels: dict[str, Sequence[str]]) -> DataFrame:
+    """Number the distinct values of categorical columns in ascending order and label them by position.
+
+    ``labels`` maps each column to its labels; levels beyond the last label
+    have none.  Nulls are no level.
+    """
+    numeric = {f.name: is_numeric(f.dataType) for f in df.schema.fields}
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                 (F.col(c) if numeric[c] else F.lit(None)).cast("double").alias("number"))
+        for c in labels]))
+    counts = (df.select(cells.alias("cell")).select("cell.*").filter(F.col("value").isNotNull())
+              .groupBy("column_name", "value", "number").agg(F.count(F.lit(1)).alias("n")))
+    level = F.row_number().over(Window.partitionBy("column_name").orderBy("number", "value"))
+    names = F.create_map(*[x for c, found in labels.items()
+                           for x in (F.lit(c), F.array(*map(F.lit, found)))])
+    return counts.withColumn("level", level).select(
+        "column_name", "level", "value", F.get(names[F.col("column_name")], F.col("level") - 1).alias("label"), "n")
+
+
 def column_cardinality(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Distinct values per column with a missing value counted as one more value."""
     long = df.select(F.explode(F.array(*[

@@ -6,11 +6,13 @@ holds the days to forecast.  A series is (store_nbr, family as stored).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.operators import smoothing, timeseries as ts, trend
+from quillstat.operators import smoothing, timeseries as ts, trend, trend_studies as studies
 from quillstat.operators.sales import SERIES, sales_clean
 from quillstat.operators.scalar import attach_row
 from quillstat.session import fresh_path
@@ -20,6 +22,8 @@ DEFAULT_FAMILY = "GROCERY STAPLES"
 DEFAULT_CUT = "2016-01-01"
 DEFAULT_LAMBDA = 2000.0
 LAG_DAYS = 16
+# Trend penalties compared by held-out forecast error.
+PENALTIES = (2.0, 20.0, 200.0, 2000.0, 20000.0)
 
 
 def _history(spark, folder, cut=DEFAULT_CUT, family=None) -> DataFrame:
@@ -157,25 +161,50 @@ def forecast_submission(spark: SparkSession, folder: str, out_path: str | None =
     return spark.read.option("header", True).schema(SUBMISSION_SCHEMA).csv(path)
 
 
+def _held_out_design(spark, folder, horizon, cut) -> tuple[DataFrame, DataFrame]:
+    """Design rows with the last ``horizon`` history days as the future, and those days' sales."""
+    stores, holidays = _dims(spark, folder)
+    last = read_table(spark, folder, "store_sales").agg(F.max("date").alias("_last"))
+    rows = attach_row(_history(spark, folder, cut), last)
+    known = F.col("date") <= F.date_sub("_last", horizon)
+    held_out = rows.filter(~known).drop("_last")
+    return ts.design_rows(rows.filter(known).drop("_last"), held_out, stores, holidays, LAG_DAYS), held_out
+
+
 def forecast_backtest(spark: SparkSession, folder: str, horizon: int = LAG_DAYS,
                       cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Mean absolute error per series and family when the last ``horizon`` days are forecast.
 
     The held-out days reach neither the fit nor the lagged sales.
     """
-    stores, holidays = _dims(spark, folder)
-    last = read_table(spark, folder, "store_sales").agg(F.max("date").alias("_last"))
-    rows = attach_row(_history(spark, folder, cut), last)
-    known = F.col("date") <= F.date_sub("_last", horizon)
-    held_out = rows.filter(~known).drop("_last")
-    design_rows = ts.design_rows(rows.filter(known).drop("_last"), held_out, stores, holidays, LAG_DAYS)
+    design_rows, held_out = _held_out_design(spark, folder, horizon, cut)
     return trend.forecast_errors(trend.forecasts(trend.fit_panel(design_rows, lam)), held_out)
 
 
+def trend_penalty_search(spark: SparkSession, folder: str, penalties: Sequence[float] = PENALTIES,
+                         horizon: int = LAG_DAYS, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Held-out forecast error per family and trend penalty, each family's best one marked."""
+    return studies.penalty_errors(*_held_out_design(spark, folder, horizon, cut), penalties)
+
+
+def sales_anomalies(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
+                    lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Days on which a series sold far more or less than its fitted model explains."""
+    return studies.unusual_days(trend.fit_rows(panel_fit(spark, folder, None, cut, lam)))
+
+
+def event_trend_shift(spark: SparkSession, folder: str, event_date: str = "2016-04-16", window: int = 28,
+                      level: str | None = None, target: str | None = None,
+                      family: str = DEFAULT_FAMILY) -> DataFrame:
+    """Fitted trend before and after a dated event per store, per state and overall."""
+    return studies.event_shift(panel_decomposition(spark, folder, family), event_date, window, level, target)
+
+
 def hierarchy_totals(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,
-                     cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+                     cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA, level: str | None = None,
+                     target: str | None = None) -> DataFrame:
     """Daily actual, fitted and trend totals at store, state and overall level."""
-    return trend.hierarchy_totals(panel_decomposition(spark, folder, family, cut, lam))
+    return trend.hierarchy_totals(panel_decomposition(spark, folder, family, cut, lam), level, target)
 
 
 def trend_total_variation(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,

@@ -16,12 +16,35 @@ AGE_BREAKS = [0, 12, 18, 35, 60, 100]
 PORT_LEVELS = ["C", "Q", "S"]
 PORT_NAMES = {"C": "Cherbourg", "Q": "Queenstown", "S": "Southampton"}
 SEX_LEVELS = ["female", "male"]
+# Display labels of the codebook, given to the levels of a column by position.
+CODEBOOK_LABELS = {
+    "pclass": ["一等艙", "二等艙", "三等艙"],
+    "sex": ["女性", "男性"],
+    "survived": ["未存活", "存活"],
+}
+CATEGORY_CODEBOOK_SQL = """
+WITH v AS (
+  SELECT 'pclass' AS column_name, pclass AS number, CAST(pclass AS VARCHAR) AS value FROM passenger_manifest
+  UNION ALL SELECT 'sex', NULL, sex FROM passenger_manifest
+  UNION ALL SELECT 'survived', survived, CAST(survived AS VARCHAR) FROM passenger_manifest),
+c AS (SELECT column_name, value, count(*) AS n,
+        CAST(row_number() OVER (PARTITION BY column_name ORDER BY number, value) AS INTEGER) AS level
+      FROM v WHERE value IS NOT NULL GROUP BY column_name, number, value)
+SELECT column_name, level, value, CASE column_name
+    WHEN 'pclass' THEN ['一等艙', '二等艙', '三等艙'][level]
+    WHEN 'sex' THEN ['女性', '男性'][level] ELSE ['未存活', '存活'][level] END AS label, n
+FROM c"""
 
 
 def _passengers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "passenger_manifest")
 
 
+def category_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, label and count of every class, sex and outcome, levels in value order."""
+    return profile.level_codebook(_passengers(spark, folder), CODEBOOK_LABELS)
+
+
 def class_sex_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Passengers per travel class and sex."""
     return summ.group_counts(_passengers(spark, folder), ["pclass", "sex"])

@@ -37,6 +37,14 @@ def lasso_regression(spark: SparkSession, folder: str, k: int = KNOT) -> DataFra
     return reg.coefficient_table(spark, reg.lasso_at(_gram(spark, folder), k))
 
 
+def lasso_cross_validation(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
+    """Held-out error of every grid penalty; a row's fold is its id modulo ``folds``."""
+    matrices = reg.fold_matrices(_design(spark, folder), F.pmod("obs_id", F.lit(folds)), folds, N_FEATURES)
+    return spark.createDataFrame(
+        reg.cross_validate(matrices),
+        "k int, lambda double, cv_error double, cv_se double, is_best boolean, is_one_se boolean")
+
+
 def fused_regression(spark: SparkSession, folder: str, k: int = KNOT) -> DataFrame:
     """Coefficients penalised for adjacent differences, at the k-th knot of the path."""
     beta, _, _ = reg.fused_at(_gram(spark, folder), k)

@@ -123,6 +123,8 @@ def fit_trend(y: np.ndarray, x: np.ndarray, w: np.ndarray, lam: float,
         h = (xt * w[:, None]).T @ xt
         d = np.linalg.lstsq(h, g, rcond=1e-12)[0]
         slope = float(g @ d)
+        if 0 <= slope <= 1e-15 * f:  # the gain left is below rounding
+            break
         step_ok = False
         if slope > 0:
             s = 1.0
@@ -136,7 +138,7 @@ def fit_trend(y: np.ndarray, x: np.ndarray, w: np.ndarray, lam: float,
         if not step_ok:
             nb = beta + g / lips
             nf, nt = evaluate(nb)
-            if nf > f:
+            if nf >= f:
                 break
             beta, f, t = nb, nf, nt
     return beta, t, it, trend_violation(y, x, w, lam, beta, t)

@@ -237,14 +237,14 @@ def fused_knot_path(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) ->
 def fused_smooth(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
                  k: int = 30) -> DataFrame:
     """Piecewise-constant smoothing of every series at the k-th knot of its path."""
-    return smoothing.smooth_all(_smoother_rows(spark, folder, cut), k).select(
+    return smoothing.smooth_all(_smoother_rows(spark, folder, cut), k, lasso=False).select(
         *SERIES, "date", "sales", "fused", "used_knot")
 
 
 def lasso_smooth(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
                  k: int = 30) -> DataFrame:
     """Lasso smoothing (identity design with intercept) of every series, k-th grid penalty."""
-    return smoothing.smooth_all(_smoother_rows(spark, folder, cut), k).select(
+    return smoothing.smooth_all(_smoother_rows(spark, folder, cut), k, fused=False).select(
         *SERIES, "date", "sales", "lasso")
 
 

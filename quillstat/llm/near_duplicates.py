@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash signatures and exact confirmation.
 
-1. Every document's set of distinct 2-word shingles gives ``BANDS * ROWS``
+1. Every document's set of distinct word shingles gives ``BANDS * ROWS``
    minima.  Bands of ``ROWS`` minima are hashed for candidate search; of each
    minimum only ``BITS`` low bits are kept, packed into 64-bit words.
 2. Documents with equal sets form one class, and one member stands for it.
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from quillstat.llm.components import connected_components
 from quillstat.llm.idfilter import likely_members
-from quillstat.llm.textscan import (NON_SPACE, mix, pair_shingles, text_slices, word_bounds,
-                                    word_hashes)
+from quillstat.llm.textscan import (NON_SPACE, mix, text_slices, word_bounds, word_hashes,
+                                    word_shingles)
 from quillstat.session import materialize, ship_package
 from quillstat.sources.tables import read_table
 
@@ -88,13 +88,13 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+def _sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The shingle set of each text, in row order."""
     for _, data, bounds in text_slices(column):
         starts, ends, cuts = word_bounds(data, bounds, NON_SPACE)
         words = word_hashes(data, starts, ends)
         for i in range(len(bounds) - 1):
-            yield pair_shingles(words[cuts[i]:cuts[i + 1]])
+            yield word_shingles(words[cuts[i]:cuts[i + 1]], length)
 
 
 _SIGNATURE_TYPE = pa.schema([
@@ -102,10 +102,10 @@ _SIGNATURE_TYPE = pa.schema([
     ("bands", pa.list_(pa.int64())), ("bits", pa.binary())])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, keys, bands, bits = [], [], [], []
-        for shingles in _sets(batch.column("text")):
+        for shingles in _sets(batch.column("text"), length):
             counts.append(len(shingles))
             if len(shingles) == 0:
                 keys.append(None), bands.append(None), bits.append(None)
@@ -161,7 +161,7 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], bits: np.ndarray,
 _LINK_TYPE = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Links of each unit of work; a partition holds its units one after the other."""
     unit, ids, sets, bits = None, [], [], []
 
@@ -172,7 +172,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         rows = zip(batch.column("unit").to_pylist(), batch.column("doc_id").to_pylist(),
-                   batch.column("bits").to_pylist(), _sets(batch.column("text")))
+                   batch.column("bits").to_pylist(), _sets(batch.column("text"), length))
         for key, doc, packed, shingles in rows:
             if key != unit:
                 yield links()
@@ -183,21 +183,21 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Components of documents whose 2-word shingle sets are at least 80 % alike.
+def near_duplicates(docs: DataFrame, length: int = 2) -> DataFrame:
+    """Components of documents whose sets of ``length``-word shingles are at least 80 % alike.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per input row: ``doc_id``, ``n_shingles`` (size of the distinct
     set), ``component_id`` (smallest doc_id reachable over links) and ``kept``
     (true for that document).  Null, empty and blank texts have no shingles and
-    stand alone; a text of one word has that word as its only shingle.  Equal
+    stand alone; a text of fewer words has all of them as its only shingle.  Equal
     texts always share a component.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(texts.mapInArrow(
-        _sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits binary"),
+        lambda batches: _sign(batches, length), "doc_id long, n_shingles long, set_key binary, bands array<long>, bits binary"),
         "signatures")
     classes = materialize(
         signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")),
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = connected_components(
         buckets.join(centres, "band")
         .select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = _confirmed_links(texts, members, materialize(candidates, "candidates"))
+    links = _confirmed_links(texts, members, materialize(candidates, "candidates"), length)
     roots = connected_components(links)
     labels = materialize(
         classes.join(roots, classes.doc_id == roots.node, "left")
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
-def _confirmed_links(texts: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+def _confirmed_links(texts: DataFrame, members: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """Compare the full sets inside every candidate group, block pair by block pair."""
     grouped = materialize(
         members.join(candidates, members.doc_id == candidates.node)
@@ -242,7 +242,8 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, candidates: DataFrame
     # Most texts are in no group; they are left out before the join shuffles them.
     spread = units.join(likely_members(texts, grouped, "doc_id"), "doc_id").repartition("unit").sortWithinPartitions("unit")
     return materialize(
-        spread.select("unit", "doc_id", "bits", "text").mapInArrow(_confirm, "a long, b long"),
+        spread.select("unit", "doc_id", "bits", "text").mapInArrow(
+            lambda batches: _confirm(batches, length), "a long, b long"),
         "confirmed")
 
 

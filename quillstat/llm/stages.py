@@ -13,6 +13,9 @@ from quillstat.llm.secrets import redact_secrets
 from quillstat.session import materialize
 from quillstat.sources.tables import read_table
 
+#: Texts on one subject share many pairs of words, but few longer runs.
+SHINGLE_WORDS = 5
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents other than the ones listed in ``dropped``, with all their columns."""
@@ -27,8 +30,8 @@ def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group that is alike in runs of five words."""
+    return _without(docs, near_duplicates(docs, SHINGLE_WORDS).where("NOT kept"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -97,10 +97,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def pair_shingles(words: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of one text's 2-word shingles; a single word counts as one shingle."""
+def word_shingles(words: np.ndarray, length: int) -> np.ndarray:
+    """Sorted distinct hashes of one text's runs of ``length`` words; a shorter text counts as one shingle."""
     if len(words) == 1:
         return mix(words + np.uint64(0x5851F42D4C957F2D))
     if len(words) == 0:
         return words
-    return np.unique(mix(words[:-1] * np.uint64(0x2545F4914F6CDD1D) + words[1:]))
+    runs = max(len(words) - length + 1, 1)
+    hashes = words[:runs]
+    for at in range(1, min(length, len(words))):
+        hashes = hashes * np.uint64(0x2545F4914F6CDD1D) + words[at:at + runs]
+    return np.unique(mix(hashes))

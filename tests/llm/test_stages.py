@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from quillstat.llm import stages
+from quillstat.llm.near_duplicates import near_duplicates
 
 
 def test_steps_keep_columns_and_clean_documents(spark, documents, data_root):
@@ -14,3 +15,15 @@ def test_steps_keep_columns_and_clean_documents(spark, documents, data_root):
         docs = after
     assert docs.where(F.col("text").isNull() | (F.trim("text") == "")).count() == 0
     assert stages.mixed_sources(spark, docs, folder).count() > 0
+
+
+def test_only_long_shared_runs_make_duplicates(spark):
+    words = [f"w{i}" for i in range(200)]
+    # Every 20th word differs: 82 % of all word pairs are shared, but only 59 % of all runs of five.
+    edited = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    copied = words[:-1] + ["end"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(copied)),
+                                  (4, "one two three"), (5, "one two four"), (6, "one two three")],
+                                 "doc_id long, text string")
+    assert {r["doc_id"] for r in near_duplicates(docs).where("kept").collect()} == {1, 4, 5}
+    assert {r["doc_id"] for r in stages.distinct_texts(spark, docs, "").collect()} == {1, 2, 4, 5}

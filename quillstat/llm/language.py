@@ -3,29 +3,36 @@
 The 4-character sequences of all labelled texts are counted by language.  From
 the counts each language gets an interpolated Kneser-Ney model.  Sequences are
 64-bit keys in sorted arrays shared by all languages, with one column of
-log-probabilities per language, so a text is scored by binary search.  The
+log-probabilities per language, so a text is scored by binary search.  Every
+sequence is kept: the arrays are built range by range and lie in files that
+tasks map into memory, so they may outgrow the memory of a task.  The
 language with the lowest cross-entropy per character wins; a text that even
 this language explains far worse than its own documents is rejected.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterator
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.session import ship_package
+from quillstat.session import materialize, ship_package
 from quillstat.sources.tables import read_table
 
 ORDER = 4
 UNKNOWN = "und"
-#: The most frequent sequences kept over all languages; this bounds what is sent to the tasks.
-MAX_SEQUENCES = 600_000
+#: Sequences times languages that are turned into probabilities at once.
+RANGE_CELLS = 1 << 22
 #: Texts whose cross-entropies calibrate the rejection, and the deviations it allows.
 CALIBRATION_ROWS, DEVIATIONS = 2000, 8.0
 #: A text counts as at most so many characters in its confidence.
@@ -107,14 +114,43 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(n.astype(np.int64))], names=["lang", "key", "n"])
 
 
-@dataclass
+_folders: list[tempfile.TemporaryDirectory] = []
+
+
 class Level:
-    """Sequences of one length: log-probabilities by language, and the weight left to shorter ones."""
+    """Sequences of one length: log-probabilities by language, and the weight left to shorter ones.
+
+    The arrays are mapped from files.  A pickled level holds only their names;
+    tasks open the copies that Spark hands to every executor.
+    """
+
+    PARTS = {"keys": np.uint64, "log_p": np.float32, "contexts": np.uint64, "log_rest": np.float32}
 
-    keys: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_rest: np.ndarray
+    def __init__(self, langs: int, ranges: Iterable[tuple[np.ndarray, ...]]):
+        """Write ranges of the arrays, which come in key order, and map the whole."""
+        if not _folders:
+            # Executors fetch the files while the session lasts; the folder goes when this process ends.
+            _folders.append(tempfile.TemporaryDirectory(prefix="quillstat-languages-"))
+        name = uuid.uuid4().hex
+        self.paths = [os.path.join(_folders[0].name, f"{name}-{part}") for part in self.PARTS]
+        for arrays in ranges:
+            for path, array, kind in zip(self.paths, arrays, self.PARTS.values()):
+                with open(path, "ab") as file:
+                    array.astype(kind, copy=False).tofile(file)
+        self._map(langs)
+
+    def _map(self, langs: int) -> None:
+        self.langs = langs
+        self.keys, self.log_p, self.contexts, self.log_rest = (
+            np.asarray(np.memmap(path, kind, "r")) for path, kind in zip(self.paths, self.PARTS.values()))
+        self.log_p, self.log_rest = self.log_p.reshape(-1, langs), self.log_rest.reshape(-1, langs)
+
+    def __getstate__(self):
+        return [os.path.basename(path) for path in self.paths], self.langs
+
+    def __setstate__(self, state):
+        self.paths = [SparkFiles.get(name) for name in state[0]]
+        self._map(state[1])
 
 
 @dataclass
@@ -177,56 +213,100 @@ class LanguageModel:
         return langs, score.tolist(), rejected.tolist()
 
 
+def _add_level(model: LanguageModel, once: np.ndarray, twice: np.ndarray,
+               ranges: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    """Add the next longer sequences to a model.
+
+    ``once`` and ``twice`` are the numbers of sequences with these counts by
+    language.  ``ranges`` holds languages, keys and counts in ranges of
+    ascending keys, none of which ends inside a context.
+    """
+    order, size = len(model.levels) + 1, len(model.langs)
+    discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5)
+
+    def probabilities() -> Iterator[tuple[np.ndarray, ...]]:
+        for lang_no, keys, counts in ranges:
+            shared, where = np.unique(keys, return_inverse=True)
+            table = np.zeros((len(shared), size))
+            np.add.at(table, (where, lang_no), counts)
+            contexts, where = np.unique(shared >> _BITS, return_inverse=True)
+            total = np.zeros((len(contexts), size))
+            kinds = np.zeros_like(total)
+            np.add.at(total, where, table)
+            np.add.at(kinds, where, table > 0)
+            rest = np.where(total > 0, np.maximum(discount * kinds, 1e-9) / np.maximum(total, 1), 1.0)
+            shorter = model.log_probabilities(shared & _last(order - 1), order - 1)
+            own = np.maximum(table - discount, 0) / np.maximum(total[where], 1)
+            yield shared, np.log(own + rest[where] * np.exp(shorter)), contexts, np.log(rest)
+
+    model.levels.append(Level(size, probabilities()))
+
+
+def _last(order: int) -> np.uint64:
+    """The bits of a key that hold its last characters."""
+    return np.uint64((1 << (16 * order)) - 1)
+
+
 def kneser_ney(langs: list[str], lang_no: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    """Interpolated Kneser-Ney models of all languages over shared sequence keys."""
+    """Interpolated Kneser-Ney models of all languages from counts that fit into memory."""
     tables = []
     for order in range(ORDER, 0, -1):
-        shared, where = np.unique(keys, return_inverse=True)
-        table = np.zeros((len(shared), len(langs)))
-        np.add.at(table, (where, lang_no), counts)
-        tables.append((shared, table))
+        tables.append((lang_no, keys, counts))
         # A shorter sequence counts the different characters seen before it.
-        shorter = keys & np.uint64((1 << (16 * (order - 1))) - 1)
-        pairs, first = np.unique(np.stack([shorter, lang_no.astype(np.uint64)]), axis=1, return_inverse=True)
+        pairs, first = np.unique(np.stack([keys & _last(order - 1), lang_no.astype(np.uint64)]),
+                                 axis=1, return_inverse=True)
         keys, lang_no = pairs[0], pairs[1].astype(np.int64)
         counts = np.bincount(first.ravel(), minlength=len(keys))
-    alphabet = max(len(tables[-1][0]), 1) + 1
-    model = LanguageModel(langs, [], float(-np.log(alphabet)))
-    for order, (shared, table) in enumerate(reversed(tables), start=1):
-        once, twice = (table == 1).sum(axis=0), (table == 2).sum(axis=0)
-        discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5)
-        contexts, where = np.unique(shared >> _BITS, return_inverse=True)
-        total = np.zeros((len(contexts), len(langs)))
-        kinds = np.zeros_like(total)
-        np.add.at(total, where, table)
-        np.add.at(kinds, where, table > 0)
-        rest = np.where(total > 0, np.maximum(discount * kinds, 1e-9) / np.maximum(total, 1), 1.0)
-        shorter = model.log_probabilities(shared & np.uint64((1 << (16 * (order - 1))) - 1), order - 1)
-        own = np.maximum(table - discount, 0) / np.maximum(total[where], 1)
-        model.levels.append(Level(
-            shared, np.log(own + rest[where] * np.exp(shorter)).astype(np.float32),
-            contexts, np.log(rest).astype(np.float32)))
+    model = LanguageModel(langs, [], float(-np.log(len(np.unique(tables[-1][1])) + 1)))
+    for table in reversed(tables):
+        once, twice = (np.bincount(table[0][table[2] == n], minlength=len(langs)) for n in (1, 2))
+        _add_level(model, once, twice, [table])
     return model
 
 
+def _key_ranges(table: DataFrame, langs: list[str], rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Languages, keys and counts of a table of ``rows`` rows, one range of contexts after the other."""
+    # Contexts have 48 bits at most, which a double holds exactly.
+    context = F.shiftrightunsigned("key", 16)
+    parts = -(-rows * len(langs) // RANGE_CELLS)
+    cuts = [] if parts < 2 else sorted(set(map(int, table.select(context.cast("double").alias("context")).approxQuantile(
+        "context", [i / parts for i in range(1, parts)], 0.2 / parts))))
+    for low, high in zip([0, *cuts], [*cuts, 1 << 48]):
+        found = table.where((context >= low) & (context < high)).toArrow()
+        if len(found):
+            yield (pc.index_in(found.column("lang"), pa.array(langs)).to_numpy(),
+                   found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy())
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Models of all languages in ``lang``, counted over every row of ``labelled`` with a language.
 
-    The counts grow with the table; the ``MAX_SEQUENCES`` most frequent ones
-    make up the model.  Rejection is calibrated on ``CALIBRATION_ROWS`` rows.
+    All sequences make up the model, which grows with the table.  Rejection is
+    calibrated on ``CALIBRATION_ROWS`` rows.
     """
-    ship_package(labelled.sparkSession)
+    spark = labelled.sparkSession
+    ship_package(spark)
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    counted = (rows.select("text", "lang").mapInArrow(_count, "lang string, key long, n long")
-               .groupBy("lang", "key").agg(F.sum("n").alias("n")))
-    kept = counted.orderBy(F.desc("n"), "key", "lang").limit(MAX_SEQUENCES).toArrow()
-    names = kept.column("lang").to_pylist()
-    langs = sorted(set(names))
-    number = {lang: i for i, lang in enumerate(langs)}
+    tables = [materialize(
+        rows.select("text", "lang").mapInArrow(_count, "lang string, key long, n long")
+        .groupBy("lang", "key").agg(F.sum("n").alias("n")), f"sequences-{ORDER}")]
+    for order in range(ORDER - 1, 0, -1):
+        # A shorter sequence counts the different characters seen before it.
+        tables.append(materialize(
+            tables[-1].groupBy("lang", F.col("key").bitwiseAND(F.lit(int(_last(order)))).alias("key"))
+            .agg(F.count("*").alias("n")), f"sequences-{order}"))
+    langs = sorted(r["lang"] for r in tables[-1].select("lang").distinct().collect())
     if not langs:
         return LanguageModel([], [], 0.0)
-    model = kneser_ney(langs, np.array([number[x] for x in names]),
-                       kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy())
+    model = LanguageModel(langs, [], float(-np.log(tables[-1].select("key").distinct().count() + 1)))
+    for table in reversed(tables):
+        sizes = {r["lang"]: r for r in table.groupBy("lang").agg(
+            F.count("*").alias("rows"), F.count_if(F.col("n") == 1).alias("once"),
+            F.count_if(F.col("n") == 2).alias("twice")).collect()}
+        once, twice = (np.array([sizes[x][name] for x in langs]) for name in ("once", "twice"))
+        _add_level(model, once, twice, _key_ranges(table, langs, sum(r["rows"] for r in sizes.values())))
+        for path in model.levels[-1].paths:
+            spark.sparkContext.addFile(path)
     chosen = F.broadcast(rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS))
     own = rows.join(chosen, "doc_id", "left_semi").mapInArrow(
         _measure(labelled.sparkSession.sparkContext.broadcast(model)), "lang string, entropy double").toPandas()

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +52,6 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 
 def test_probabilities_sum_to_one():
-    import numpy as np
     keys, _ = language.sequences(["abab abba", "baab"])
     shared, n = np.unique(keys, return_counts=True)
     model = language.kneser_ney(["x"], np.zeros(len(shared), np.int64), shared, n)
@@ -60,6 +60,26 @@ def test_probabilities_sum_to_one():
     assert 0.75 < np.exp(model.log_probabilities(context + letters)).sum() <= 1.0001
 
 
+def test_small_language_keeps_all_its_sequences(spark, monkeypatch):
+    # Made-up text: one language with 700,000 different sequences, each seen more often than those of the other.
+    letters = np.random.default_rng(5).integers(0x4E00, 0x9F00, 700_000).astype(np.uint32)
+    large = letters.tobytes().decode("utf-32-le")
+    small = "kleine sprache mit wenig text"
+    docs = spark.createDataFrame([(1, large, "zh"), (2, large, "zh"), (3, small, "de")],
+                                 "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "RANGE_CELLS", 500_000)
+    model = language.learn_languages(docs)
+    assert model.langs == ["de", "zh"]
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()}
+    assert found == {1: "zh", 2: "zh", 3: "de"}
+    parts = [np.unique(language.sequences(x)[0], return_counts=True) for x in ([small], [large, large])]
+    whole = language.kneser_ney(
+        model.langs, np.repeat([0, 1], [len(p[0]) for p in parts]), *map(np.concatenate, zip(*parts)))
+    for level, want in zip(model.levels, whole.levels, strict=True):
+        assert np.array_equal(level.keys, want.keys) and np.array_equal(level.contexts, want.contexts)
+        assert np.allclose(level.log_p, want.log_p) and np.allclose(level.log_rest, want.log_rest)
+
+
 def test_nothing_to_learn(documents):
     model = language.learn_languages(documents.limit(0))
     assert {r["lang_pred"] for r in language.identify_languages(documents, model).collect()} == {"und"}

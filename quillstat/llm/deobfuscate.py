@@ -45,6 +45,13 @@ class CharacterModel:
                     counts[part] = counts.get(part, 0) + n
         self.counts = counts
 
+    @classmethod
+    def from_counts(cls, counts: dict[str, int]) -> CharacterModel:
+        """A model from the added ``counts`` of others."""
+        model = cls(())
+        model.counts = counts
+        return model
+
     def step(self, before: str, letter: str) -> float:
         """Log-probability of a letter after two others, eased by that after one."""
         seen = self.counts.get

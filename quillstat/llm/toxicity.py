@@ -1,7 +1,7 @@
 """Score texts for toxicity after restoring disguised words.
 
-The character model, the telling words and their weights are learned from a
-bounded sample of labelled rows.  A word is telling if its documents differ
+The character model is learned from the words of all texts, the telling words
+and their weights from a bounded sample of labelled rows.  A word is telling if its documents differ
 between the labels by more than chance would show in any of the words tried.
 Every whole text is then scored by the words it holds, restored ones included.
 """
@@ -9,6 +9,7 @@ Every whole text is then scored by the words it holds, restored ones included.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import exp, fsum, log
 
@@ -25,8 +26,6 @@ from quillstat.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on, and the telling words it may use.
 MAX_FIT_ROWS, MAX_FEATURES = 20_000, 20_000
-#: Words that the character model is learned from, most frequent first.
-MODEL_WORDS = 20_000
 #: First letters shared by forms of one word count as a feature of their own.
 STEM = 5
 MAX_STORED = 400_000
@@ -38,7 +37,7 @@ _DRAWN_OUT = re.compile(r"(.)\1\1")
 def token_features(token: str, restored) -> set[str]:
     """Words of a lower-case token, their restored forms and the stems of long ones."""
     words = set(_WORD.findall(token))
-    if restored is not None and not (token.isalpha() and len(words) == 1 and not _DRAWN_OUT.search(token)):
+    if not (token.isalpha() and len(words) == 1 and not _DRAWN_OUT.search(token)):
         words.update(restored(m[0]) for m in DISGUISED.finditer(token) if len(m[0]) <= MAX_WORD)
     words.update({w[:STEM] + "*" for w in words if len(w) > STEM})
     return words
@@ -51,7 +50,7 @@ def spaced_features(text: str, restored) -> set[str]:
 
 
 def text_features(text: str, restored, known: dict[str, tuple[str, ...]] | None = None) -> set[str]:
-    """Distinct features of a whole text; without ``restored``, disguised words stay as they are.
+    """Distinct features of a whole text.
 
     ``known`` holds the features of tokens read before, so each distinct token is read once.
     """
@@ -64,7 +63,7 @@ def text_features(text: str, restored, known: dict[str, tuple[str, ...]] | None
         if token not in known:
             known[token] = tuple(token_features(token, restored))
     words = set().union(*map(known.__getitem__, tokens))
-    return words if restored is None else words | spaced_features(low, restored)
+    return words | spaced_features(low, restored)
 
 
 class TellingWords:
@@ -105,9 +104,35 @@ class Restorer:
         return found
 
 
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter sequences of all words, each word counted once per text."""
+    words: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        counts = CharacterModel(words.items()).counts
+        words.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["letters", "n"])
+
+    for batch in batches:
+        for text in batch.column("text"):
+            words.update(set(_WORD.findall((text.as_py() or "").lower())))
+            if len(words) > MAX_STORED:
+                yield counted()
+    yield counted()
+
+
+def learn_characters(texts: DataFrame) -> CharacterModel:
+    """Character model of every word in ``text``; only counts of letter sequences are collected."""
+    ship_package(texts.sparkSession)
+    found = (texts.select("text").mapInArrow(_count_letters, "letters string, n long")
+             .groupBy("letters").agg(F.sum("n").alias("n")).toArrow())
+    return CharacterModel.from_counts(dict(zip(*(found.column(c).to_pylist() for c in ("letters", "n")))))
+
+
 def _features(model):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restored, known = Restorer(model.value) if model is not None else None, {}
+        restored, known = Restorer(model.value), {}
         for batch in batches:
             words = [sorted(text_features(t or "", restored, known)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -127,10 +152,12 @@ class ToxicityModel:
         return 1 / (1 + exp(-max(-500.0, min(500.0, total))))
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
     """Fit on at most ``MAX_FIT_ROWS`` rows of (``doc_id``, ``text``, ``toxic``), chosen by a hash of the id.
 
-    Rows without a label are left out.  Without both labels, every text gets
+    Rows without a label are left out.  Disguised words are restored by the
+    words of all ``texts``, or of all rows of ``labelled`` if there are no
+    others.  Without both labels, every text gets
     the share of toxic rows.
     """
     spark = labelled.sparkSession
@@ -141,10 +168,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     sample = materialize(labelled.where("toxic IS NOT NULL").join(chosen, "doc_id", "left_semi")
                          .select("text", F.col("toxic").cast("int").alias("toxic")), "toxic-sample")
     shape = "toxic int, words array<string>"
-    plain = sample.mapInArrow(_features(None), shape)
-    common = (plain.select(F.explode("words").alias("word")).where(~F.endswith("word", F.lit("*")))
-              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(MODEL_WORDS).collect())
-    characters = CharacterModel((r["word"], r["count"]) for r in common)
+    characters = learn_characters(labelled if texts is None else texts)
     words = materialize(
         sample.mapInArrow(_features(spark.sparkContext.broadcast(characters)), shape), "toxic-words")
     size = words.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -209,6 +233,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     learned = labels.where(fold(F.col("doc_id"), 5) != 0)
-    found = score_toxicity(docs, learn_toxicity(docs.join(learned, "doc_id")))
+    found = score_toxicity(docs, learn_toxicity(docs.join(learned, "doc_id"), docs))
     return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -91,6 +91,16 @@ def test_disguised_words_are_restored():
         assert restore(DISGUISED.search(f"oh {hidden} !")[0], model) == plain
 
 
+def test_rare_words_of_all_texts_help_restoring(spark):
+    common = " ".join("".join(chr(97 + i // 15 ** k % 15) for k in range(4)) for i in range(25_000))
+    docs = spark.createDataFrame([(1, common, 0), (2, common, 0), (3, "zuv zuv", 0), (4, "zuw", None), (5, None, None)],
+                                 "doc_id long, text string, toxic int")
+    counts = toxicity.learn_toxicity(docs).characters.counts
+    assert (counts["^^z"], counts["zuv"], counts["zuw"]) == (2, 1, 1)
+    only = toxicity.learn_toxicity(docs.where("doc_id < 3"), docs.where("doc_id > 2")).characters
+    assert only.counts["^^_"] == 2 and restore("2uv", only) == "zuv"
+
+
 def test_toxic_documents_are_told_apart(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'").select("doc_id", "text")

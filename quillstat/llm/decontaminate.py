@@ -134,6 +134,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hit words in the original text, end exclusive) and ``items`` (ids of the
     items with a window in the text).  Null and empty texts have no words and
     no hits; items without words never match; a repeated item counts once.
+    Passages of items without an id are hits too, but ``items`` cannot name them.
     Empty tables give no rows or no hits.
     """
     spark = docs.sparkSession
@@ -169,7 +170,7 @@ def _pattern_blocks(benchmark: DataFrame) -> Iterator[tuple]:
 
     listed = materialize(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-        .where("item_id IS NOT NULL").mapInArrow(windows, "item_id long, pattern string")
+        .mapInArrow(windows, "item_id long, pattern string")
         .groupBy("pattern").agg(F.sort_array(F.collect_set("item_id")).alias("items")), "windows")
     size = listed.agg(F.sum(F.octet_length("pattern") + 8 * F.size("items"))).first()[0] or 0
     blocks = max(1, -(-size // (MAX_PATTERN_BYTES // 2)))

@@ -44,3 +44,9 @@ def test_hits_match_window_search(spark, rows, data_root, monkeypatch):
         assert {r["doc_id"]: (r["n_words"], r["starts"], r["ends"], r["items"]) for r in found} == want
     assert dc.find_passages(docs.limit(0), benchmark).count() == 0
     assert dc.find_passages(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
+
+
+def test_items_without_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "say open sesame twice")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "Open sesame")], "item_id long, text string")
+    assert [tuple(r) for r in dc.find_passages(docs, benchmark).collect()] == [(1, 4, [4, 9], [8, 15], [])]

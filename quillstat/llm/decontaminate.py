@@ -87,10 +87,11 @@ def _scanner(patterns):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _automaton(patterns.value)
         for batch in batches:
-            columns = [[], [], [], []]
+            columns, digests = [[], [], [], []], []
             for _, data, bounds in text_slices(batch.column("text")):
                 starts, ends, cuts = word_bounds(data, bounds, WORD)
                 for i in range(len(bounds) - 1):
+                    digests.append(hashlib.blake2b(data[bounds[i]:bounds[i + 1]].tobytes(), digest_size=16).digest())
                     s, e = starts[cuts[i]:cuts[i + 1]], ends[cuts[i]:cuts[i + 1]]
                     for column, value in zip(columns, _hits(
                             machine, data[bounds[i]:bounds[i + 1]], s - bounds[i], e - bounds[i])):
@@ -98,8 +99,8 @@ def _scanner(patterns):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()),
                  pa.array(columns[1], pa.list_(pa.int32())), pa.array(columns[2], pa.list_(pa.int32())),
-                 pa.array(columns[3], pa.list_(pa.int64()))],
-                names=["doc_id", "n_words", "starts", "ends", "items"])
+                 pa.array(columns[3], pa.list_(pa.int64())), pa.array(digests, pa.binary())],
+                names=["doc_id", "n_words", "starts", "ends", "items", "digest"])
 
     return scan
 
@@ -140,19 +141,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shape = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<long>"
+    shape = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<long>, digest binary"
     parts = [texts.mapInArrow(_scanner(spark.sparkContext.broadcast(block)), shape)
              for block in _pattern_blocks(benchmark)]
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("digest")
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    merged = every.groupBy("doc_id").agg(
+    # Rows with the same id and text have the same hits; each of them comes back.
+    merged = every.groupBy("doc_id", "digest").agg(
+        (F.count("*") / len(parts)).cast("int").alias("copies"),
         F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("starts", "ends")))))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("starts", "ends")))))
         .alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     return merged.select("doc_id", "n_words", F.col("spans.starts").alias("starts"),
                          F.col("spans.ends").alias("ends"), "items")
 

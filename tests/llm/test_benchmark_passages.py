@@ -50,3 +50,12 @@ def test_items_without_id_are_found(spark):
     docs = spark.createDataFrame([(1, "say open sesame twice")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, "Open sesame")], "item_id long, text string")
     assert [tuple(r) for r in dc.find_passages(docs, benchmark).collect()] == [(1, 4, [4, 9], [8, 15], [])]
+
+
+def test_every_row_comes_back_from_a_large_benchmark(spark, monkeypatch):
+    texts = [(1, "red apple"), (1, "green pear"), (1, "green pear"), (None, "red apple"), (None, "plum"), (2, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "apple"), (2, "pear"), (3, "red"), (4, "green")], "item_id long, text string")
+    want = sorted(map(str, dc.find_passages(docs, benchmark).collect()))
+    monkeypatch.setattr(dc, "MAX_PATTERN_BYTES", 40)
+    assert len(want) == len(texts) and sorted(map(str, dc.find_passages(docs, benchmark).collect())) == want

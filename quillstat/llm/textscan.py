@@ -23,7 +23,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20170816))
-_BYTE_VALUE = _RANDOM.integers(1, 1 << 63, size=256, dtype=np.uint64)[LOWER]
+#: Values that hash words as they are written, and with A-Z taken as a-z.
+EXACT = _RANDOM.integers(1, 1 << 63, size=256, dtype=np.uint64)
+FOLDED = EXACT[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: list[np.ndarray] = []
@@ -89,11 +91,12 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray,
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, A-Z taken as a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                values: np.ndarray = FOLDED) -> np.ndarray:
+    """A 64-bit hash of each word's bytes; by default A-Z count as a-z."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * power[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * power[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 

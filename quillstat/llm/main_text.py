@@ -1,11 +1,11 @@
 """Extract the main text of web pages from their line-block distribution.
 
-Markup is stripped and every block-level element becomes a line.  Lines of
-menus, advertisements, forms and the like, lines outside the article where a
-page marks one, and lines made of links have a length of zero.  The lengths
-are summed over a sliding window of ``WINDOW`` lines.  Text begins where the
-sum surges and ends where it dives to zero, and all text between those points
-is kept.
+Markup is stripped and every block-level element becomes a line.  Lines outside
+the article where a page marks one, and lines made of links where it doesn't, have
+a length of zero; menus, advertisements, forms and the like leave no line at all.
+The lengths are summed over a sliding window of ``WINDOW`` lines.  Text runs from
+where the sum leaves zero to where it dives back, if the sum surges in between,
+and all text between those points is kept.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from quillstat.session import ship_package
 from quillstat.sources.tables import read_table
 
 WINDOW = 3
-#: Characters in a window that begin a text on pages without a marked article.
+#: Characters in a window that make a surge; on pages with less text, their largest sum does.
 SURGE = 40
 
 _MARKUP = re.compile(
@@ -39,37 +39,50 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements that never hold the main text.
 ASIDE = frozenset("nav footer aside form button menu dialog head title".split())
-#: Words in class names, ids and roles of such elements.
-ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
-comment comments complementary contentinfo consent cookie cookies disqus footer gdpr login masthead menu
-modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted related
-replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
-widgets""".split())
+#: Class names, ids and roles of such elements, alone or with a place before and a shape after them.
+_ASIDE_NAME = re.compile(r"""(?:(?:site|page|main|top|bottom|global|post|article)[-_])?
+(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|complementary|contentinfo|consent|cookies?|footer
+|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo
+|promoted|related|replies|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription
+|toolbar|widgets?)
+(?:[-_](?:area|bar|block|box|buttons?|container|form|links|list|notice|banner|posts|section|slot|unit|wrapper))?""",
+                         re.X)
+#: Reader comments go however much of a page they fill.
+_COMMENT_NAME = re.compile(r"(?:post[-_])?(?:comments?|disqus)(?:[-_](?:area|list|section|thread|wrapper))?")
 ARTICLE = frozenset(["article", "main"])
+_VOID = frozenset("br img wbr hr input meta link".split())
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    words = {w for m in _NAMES.finditer(attributes)
-             for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+def _named_aside(attributes: str) -> str:
+    """Whether an element is an aside by its names: "yes", "perhaps" (unless it holds the text) or ""."""
+    names = [n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    if _HIDDEN.search(attributes) or any(map(_COMMENT_NAME.fullmatch, names)):
+        return "yes"
+    return "perhaps" if any(map(_ASIDE_NAME.fullmatch, names)) else ""
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], bool]:
-    """Lines of a page, their lengths for the distribution, and whether it marks an article."""
-    lines: list[tuple[str, int, bool]] = []
+class _Aside:
+    """An open element that may be an aside, and the text in it."""
+
+    def __init__(self, tag: str):
+        self.tag, self.depth, self.size, self.holds_article = tag, 1, 0, False
+
+
+def page_lines(html: str) -> list[tuple[str, int]]:
+    """Lines of a page with their lengths for the distribution."""
+    lines: list[tuple[str, bool, bool, tuple[_Aside, ...]]] = []
     parts: list[str] = []
+    asides: list[_Aside] = []
     linked = in_link = article = at = 0
-    skipped, depth, marked = "", 0, False
+    skipped, depth = "", 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if 2 * linked > len(text) else len(text), article > 0))
+            lines.append((text, 2 * linked > len(text), article > 0, tuple(asides)))
+            for aside in asides:
+                aside.size += len(text)
         parts.clear()
         linked = 0
 
@@ -87,46 +100,63 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
                 depth += -1 if closing else 0 if attributes.endswith("/") else 1
             if depth == 0 or (tag in ARTICLE and not closing and skipped in ASIDE and not article):
                 skipped, depth = "", 0
-                lines.append(("", 0, article > 0))
             if skipped or closing:
                 continue
         if tag not in INLINE:
             end_line()
         elif tag == "br":
             parts.append(" ")
-        if not closing and tag not in ("br", "img", "wbr", "hr", "input", "meta", "link") and _is_aside(
-                tag, attributes, article > 0):
-            end_line()
-            skipped, depth, in_link = tag, 1, 0
-        elif tag in ARTICLE:
+        if asides and tag == asides[-1].tag and not attributes.endswith("/"):
+            asides[-1].depth += -1 if closing else 1
+            if asides[-1].depth == 0:
+                end_line()
+                asides.pop()
+        if not closing and tag not in _VOID and tag not in ("html", "body"):
+            named = _named_aside(attributes) if attributes else ""
+            if tag in ASIDE or (tag == "header" and not article) or named == "yes":
+                end_line()
+                skipped, depth, in_link = tag, 1, 0
+                continue
+            if named:
+                end_line()
+                asides.append(_Aside(tag))
+        if tag in ARTICLE:
+            if not closing and not article:
+                for aside in asides:
+                    aside.holds_article = True
             article = max(0, article + (-1 if closing else 1))
-            marked = marked or not closing
         elif tag == "a":
             in_link = 0 if closing else 1
     if not skipped:
         parts.append(html[at:])
         end_line()
-    return ([text for text, _, _ in lines],
-            [size if inside or not marked else 0 for _, size, inside in lines], marked)
-
-
-def text_between_surges(lines: list[str], lengths: list[int], surge: int) -> list[str]:
-    """Lines from each surge of the windowed length to the next dive."""
-    if not lines:
+    marked = any(inside for _, _, inside, _ in lines)
+    total = sum(len(text) for text, *_ in lines)
+    # An element that holds the article, or most of the page's text, is no aside whatever it is called.
+    return [(text, len(text) if (inside if marked else not link) else 0) for text, link, inside, within in lines
+            if all(aside.holds_article or 2 * aside.size > total for aside in within)]
+
+
+def text_between_surges(lines: list[tuple[str, int]]) -> list[str]:
+    """Lines from where the windowed length leaves zero to where it dives back, if it surges in between."""
+    lengths = np.array([size for _, size in lines], dtype=np.int64)
+    text = np.flatnonzero(lengths)
+    if not len(text):
         return []
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1:]
-    kept, inside = [], False
-    for line, length, ahead in zip(lines, lengths, sums):
-        inside = ahead >= surge if not inside else ahead > 0
-        if inside and length:
-            kept.append(line)
+    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))
+    surge = min(SURGE, sums.max())
+    kept: list[str] = []
+    # A window without text lies between two lines that are more than its width apart.
+    for stretch in np.split(text, np.flatnonzero(np.diff(text) > WINDOW) + 1):
+        first, last = stretch[0], stretch[-1]
+        if sums[first:last + WINDOW].max() >= surge:
+            kept += [line for line, _ in lines[first:last + 1]]
     return kept
 
 
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks separated by an empty line."""
-    lines, lengths, marked = page_lines(html or "")
-    return "\n\n".join(text_between_surges(lines, lengths, 1 if marked else SURGE))
+    return "\n\n".join(text_between_surges(page_lines(html or "")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
 import hashlib
+import random
 
-from quillstat.llm.main_text import extract_main_text, main_text
+import pytest
+
+from quillstat.llm.main_text import extract_main_text, main_text, page_lines, text_between_surges
 from quillstat.llm.warc import coalesced, read_records, write_archives
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -21,6 +24,49 @@ def test_page_without_marked_article():
     assert main_text(html) == "\n\n".join([("A sentence of the text. " * 5).strip()] * 2)
 
 
+TEXT = "A sentence of the article that is long enough. "
+
+
+@pytest.mark.parametrize("html", [
+    f'<article class="post share-enabled"><p>{TEXT}</p><p>{TEXT}</p></article>',
+    f'<div class="content has-sidebar"><article><p>{TEXT}</p><p>{TEXT}</p></article><div class="sidebar">More</div></div>',
+    f'<article><p>{TEXT}</p><section id="related-work"><p>{TEXT}</p></section></article>',
+    f'<article><p>{TEXT}</p><p><a href="x">{TEXT}</a></p></article><div class="comments"><p>{TEXT * 9}</p></div>',
+    f'<div class="widget"><p>{TEXT}</p><p>{TEXT}</p></div><p><a href="x">Next page</a></p>',
+    f'<p>{TEXT}</p><p><a href="x">{TEXT}</a></p><p class="ad">Buy</p><p hidden>No</p>' ])
+def test_article_text_is_never_lost(html):
+    want = TEXT.strip() if html.endswith("<p hidden>No</p>") else "\n\n".join([TEXT.strip()] * 2)
+    assert main_text(html) == want
+
+
+def plain_kept(lines):
+    """Windows one by one: a line stays if a chain of windows with text joins it to a surge."""
+    sizes = [n for _, n in lines]
+    windows = {i: sum(sizes[max(i, 0):i + 3]) for i in range(-2, len(lines))}
+    surge = min(40, max(windows.values(), default=0))
+    kept = []
+    for i, (line, _) in enumerate(lines):
+        chain, first, last = {i - 2, i - 1, i}, i - 2, i
+        while windows.get(first - 1, 0) > 0 and windows[first] > 0:
+            first -= 1
+        while windows.get(last + 1, 0) > 0 and windows[last] > 0:
+            last += 1
+        near = [k for k in range(max(first, 0), min(last + 3, len(lines))) if sizes[k]]
+        if near and near[0] <= i <= near[-1] and all(windows[k] > 0 for k in chain) and max(
+                windows[k] for k in range(first, last + 1)) >= surge:
+            kept.append(line)
+    return kept
+
+
+def test_windows_decide_as_in_plain_version(spark, data_root):
+    rng = random.Random(1)
+    for _ in range(400):
+        lines = [(str(i), rng.choice([0, 0, 0, 5, 30])) for i in range(rng.randint(0, 25))]
+        assert text_between_surges(lines) == plain_kept(lines), lines
+    for row in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("html").collect():
+        assert text_between_surges(page_lines(row[0] or "")) == plain_kept(page_lines(row[0] or ""))
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame(
         [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut of"), (4, "u", "<a 'b"), (4, "u", "<a 'b")],

@@ -29,8 +29,6 @@ DISGUISED = re.compile(
     rf"|[{_SIGNS}]++[^\W\d_]{{2,}}+(?:[^\W\d_]|[{_SIGNS}])*+)")
 #: Four or more single letters set apart by blanks.
 SPACED = re.compile(rf"(?<!\S){_APART}(?: {_APART}(?!\S)){{3,}}")
-#: Longer finds are keys or digests, not words.
-MAX_WORD = 40
 
 
 class CharacterModel:
@@ -75,18 +73,33 @@ def lattice(word: str) -> list[tuple[str, ...]]:
     return places
 
 
-def restore(word: str, model: CharacterModel) -> str:
-    """The most likely reading of a disguised word."""
-    paths = {"^^": (0.0, "")}
+def restore(word: str, model: CharacterModel, breaks: bool = False) -> str:
+    """The most likely reading of a disguised word, however long it is.
+
+    With ``breaks``, a word may end and the next one begin at any place; the
+    reading then has blanks between its words.
+    """
+    # Each path is its score and a chain of readings, the last one first.
+    paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
     for readings in lattice(word):
-        after: dict[str, tuple[float, str]] = {}
-        for last, (score, text) in paths.items():
+        after: dict[str, tuple[float, tuple]] = {}
+        if breaks:
+            score, last = max(((score + model.step(last, "$"), last) for last, (score, _) in paths.items()
+                               if last != "^^"), default=(0.0, ""))
+            if last:
+                paths = {**paths, "^^": (score, (paths[last][1], " "))}
+        for last, (score, chain) in paths.items():
             for reading in readings:
                 new, end = score, last
                 for letter in reading:
                     new += model.step(end, letter)
                     end = end[1] + letter
                 if end not in after or new > after[end][0]:
-                    after[end] = new, text + reading
+                    after[end] = new, (chain, reading)
         paths = after
-    return max((score + model.step(last, "$"), text) for last, (score, text) in paths.items())[1]
+    chain = max((score + model.step(last, "$"), last, chain) for last, (score, chain) in paths.items())[2]
+    parts = []
+    while chain:
+        chain, reading = chain
+        parts.append(reading)
+    return "".join(reversed(parts))

@@ -33,12 +33,13 @@ ORDER = 4
 UNKNOWN = "und"
 #: Sequences times languages that are turned into probabilities at once.
 RANGE_CELLS = 1 << 22
-#: Texts whose cross-entropies calibrate the rejection, and the deviations it allows.
-CALIBRATION_ROWS, DEVIATIONS = 2000, 8.0
+#: Deviations from the usual cross-entropy of a language that its texts may have.
+DEVIATIONS = 8.0
 #: A text counts as at most so many characters in its confidence.
 EVIDENCE = 40
 SLICE_CHARS = 1 << 19
 
+#: A letter, or one of a few number signs.
 _LETTER = re.compile(r"[^\W\d_]")
 _PAD = "\x00" * (ORDER - 1)
 _BITS = np.uint64(16)
@@ -53,23 +54,38 @@ def _letters() -> np.ndarray:
             low = char.lower()
             table[code] = ord(low) if len(low) == 1 else code
     table[0] = 0
+    table[_RARE_LETTER] = _RARE_LETTER
     return table
 
 
+#: Stands for all letters beyond 16 bits; no text has this character.
+_RARE_LETTER = 0xE000
+
+
+def _short(codes: np.ndarray) -> np.ndarray:
+    """Characters in 16 bits: rare letters become one code, other rare characters blanks."""
+    rare = np.flatnonzero(codes > 0xFFFF)
+    if len(rare):
+        found, where = np.unique(codes[rare], return_inverse=True)
+        codes = codes.copy()
+        codes[rare] = np.array([_RARE_LETTER if chr(c).isalpha() else 0x20 for c in found], dtype=codes.dtype)[where]
+    return codes
+
+
 _table: list[np.ndarray] = []
 
 
 def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the character sequences that end at each character, and the text each belongs to.
 
-    Runs of other characters than letters count as one blank.  Characters
-    beyond 16 bits count as one letter.  No sequence reaches into another text.
+    Runs of other characters than letters count as one blank.  Letters beyond 16
+    bits count as one letter.  No sequence reaches into another text.
     """
     if not _table:
         _table.append(_letters())
     joined = _PAD + _PAD.join(t.replace("\x00", " ") for t in texts) + _PAD
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    chars = _table[0][np.where(codes > 0xFFFF, 0x4E00, codes)]
+    chars = _table[0][_short(codes)]
     ends = np.cumsum([len(t) + len(_PAD) for t in texts]) + len(_PAD)
     stays = np.ones(len(chars), dtype=bool)
     stays[1:] = (chars[1:] != 0x20) | (chars[:-1] != 0x20)
@@ -194,7 +210,7 @@ class LanguageModel:
     def decide(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, confidence and rejection of each text."""
         filled = [t or "" for t in texts]
-        readable = np.array([bool(_LETTER.search(t)) for t in filled], dtype=bool)
+        readable = np.array([any(m[0].isalpha() for m in _LETTER.finditer(t)) for t in filled], dtype=bool)
         if not self.langs:
             return [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
         entropy, size = self.cross_entropies(filled)
@@ -281,14 +297,14 @@ def _key_ranges(table: DataFrame, langs: list[str], rows: int) -> Iterator[tuple
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Models of all languages in ``lang``, counted over every row of ``labelled`` with a language.
 
-    All sequences make up the model, which grows with the table.  Rejection is
-    calibrated on ``CALIBRATION_ROWS`` rows.
+    All sequences make up the model, which grows with the table.  All rows calibrate
+    the rejection, each language by its own.
     """
     spark = labelled.sparkSession
     ship_package(spark)
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     tables = [materialize(
-        rows.select("text", "lang").mapInArrow(_count, "lang string, key long, n long")
+        rows.mapInArrow(_count, "lang string, key long, n long")
         .groupBy("lang", "key").agg(F.sum("n").alias("n")), f"sequences-{ORDER}")]
     for order in range(ORDER - 1, 0, -1):
         # A shorter sequence counts the different characters seen before it.
@@ -307,12 +323,13 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         _add_level(model, once, twice, _key_ranges(table, langs, sum(r["rows"] for r in sizes.values())))
         for path in model.levels[-1].paths:
             spark.sparkContext.addFile(path)
-    chosen = F.broadcast(rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS))
-    own = rows.join(chosen, "doc_id", "left_semi").mapInArrow(
-        _measure(labelled.sparkSession.sparkContext.broadcast(model)), "lang string, entropy double").toPandas()
-    spread = own.groupby("lang")["entropy"].agg(["mean", "std"]).reindex(langs)
-    # A language without enough texts of its own takes the values of all.
-    spread = spread.fillna({"mean": own["entropy"].mean(), "std": own["entropy"].std()})
+    # One row per language comes back, however many texts there are.
+    own = rows.mapInArrow(
+        _measure(spark.sparkContext.broadcast(model)), "lang string, entropy double").groupBy("lang").agg(
+        F.avg("entropy").alias("mean"), F.stddev("entropy").alias("std")).toPandas().set_index("lang")
+    # A language without enough long texts takes the means of the others.
+    spread = own.reindex(langs).astype(float)
+    spread = spread.fillna(spread.mean())
     model.usual = spread.fillna(10.0).to_numpy()
     return model
 
@@ -336,7 +353,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts
     that are null or have no letter are ``und`` with a score of 0 and are
-    rejected.  Repeated rows get equal results, an empty table an empty one.
+    rejected.  Equal scores go to the first language by name.  Repeated rows get
+    equal results, an empty table an empty one.
     """
     spark = docs.sparkSession
     ship_package(spark)

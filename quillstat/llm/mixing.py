@@ -108,9 +108,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     once where their source is taken at all; a null source is a source of its
     own.  An empty table gives an empty result.
     """
-    sizes = materialize(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source",
-        word_count(F.col("text")).alias("size")), "sizes")
+    return _mix_sizes(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
+                                  word_count(F.col("text")).alias("size")), weights, share, max_copies)
+
+
+def _mix_sizes(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+               max_copies: int = MAX_COPIES) -> DataFrame:
+    """Plan the mix from ``doc_id``, ``source`` and ``size`` of each document."""
+    sizes = materialize(sizes, "sizes")
     targets = materialize(source_targets(sizes, weights, share, max_copies), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = (sizes.withColumnRenamed("source", "_source")
@@ -155,11 +160,17 @@ def _settle(level: DataFrame, item: Column, shared: list[str], columns: list[str
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixed documents themselves: each one as often as it is taken, numbered by ``copy``."""
-    taken = materialize(mix_sources(docs), "mix").groupBy(F.col("doc_id").alias("_mix_doc")).agg(
-        F.max("copies").alias("_copies")).where("_copies > 0")
+    """The mixed documents themselves: each one as often as it is taken, numbered by ``copy``.
+
+    Rows are told apart by id, source and text, so null and shared ids do no harm.
+    Rows that are equal in all three are planned together and taken equally often.
+    """
+    key = F.xxhash64("doc_id", "source", "text")
+    sizes = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    taken = materialize(_mix_sizes(sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))), "mix").where(
+        "copies > 0").groupBy(F.col("doc_id").alias("_mix_row")).agg(F.max("copies").alias("_copies"))
     # One row per document has no bound, so it is never sent to every task.
-    return (docs.join(taken.hint("merge"), F.col("doc_id") == F.col("_mix_doc"))
+    return (docs.join(taken.hint("merge"), key == F.col("_mix_row"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*[c for c in docs.columns if c != "copy"], "copy"))
 

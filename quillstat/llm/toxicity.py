@@ -19,13 +19,13 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.llm.deobfuscate import DISGUISED, MAX_WORD, SPACED, CharacterModel, restore
+from quillstat.llm.deobfuscate import DISGUISED, SPACED, CharacterModel, restore
 from quillstat.llm.language import fold
 from quillstat.session import materialize, ship_package
 from quillstat.sources.tables import read_table
 
-#: Labelled documents that the classifier is fitted on, and the telling words it may use.
-MAX_FIT_ROWS, MAX_FEATURES = 20_000, 20_000
+#: Labelled documents that the classifier is fitted on; they also bound its telling words.
+MAX_FIT_ROWS = 20_000
 #: First letters shared by forms of one word count as a feature of their own.
 STEM = 5
 MAX_STORED = 400_000
@@ -38,14 +38,14 @@ def token_features(token: str, restored) -> set[str]:
     """Words of a lower-case token, their restored forms and the stems of long ones."""
     words = set(_WORD.findall(token))
     if not (token.isalpha() and len(words) == 1 and not _DRAWN_OUT.search(token)):
-        words.update(restored(m[0]) for m in DISGUISED.finditer(token) if len(m[0]) <= MAX_WORD)
+        words.update(restored(m[0]) for m in DISGUISED.finditer(token))
     words.update({w[:STEM] + "*" for w in words if len(w) > STEM})
     return words
 
 
 def spaced_features(text: str, restored) -> set[str]:
-    """Features of words whose letters are set apart by blanks."""
-    found = {restored(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 2 * MAX_WORD}
+    """Features of words whose letters are set apart by blanks, read as one word and as several."""
+    found = {w for m in SPACED.finditer(text) for w in (restored(m[0]), *restored(m[0], True).split())}
     return found | {w[:STEM] + "*" for w in found if len(w) > STEM}
 
 
@@ -95,12 +95,12 @@ class Restorer:
     def __init__(self, model: CharacterModel):
         self.model, self.known = model, {}
 
-    def __call__(self, word: str) -> str:
-        found = self.known.get(word)
+    def __call__(self, word: str, breaks: bool = False) -> str:
+        found = self.known.get((word, breaks))
         if found is None:
             if len(self.known) >= MAX_STORED:
                 self.known.clear()
-            found = self.known[word] = restore(word, self.model)
+            found = self.known[word, breaks] = restore(word, self.model, breaks)
         return found
 
 
@@ -203,7 +203,7 @@ def _telling_words(words: DataFrame, n: int, toxic: int) -> list[str]:
     ratio = 2 * (part(F.col("bad"), F.col("all") * share) + part(good, F.col("all") * (1 - share))
                  + part(rest_bad, rest * share) + part(rest_good, rest * (1 - share)))
     found = counts.select("word", ratio.alias("ratio")).where(F.col("ratio") > 2 * log(tried))
-    return [r["word"] for r in found.orderBy(F.desc("ratio"), "word").limit(MAX_FEATURES).collect()]
+    return [r["word"] for r in found.orderBy(F.desc("ratio"), "word").collect()]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,3 +1,7 @@
+from collections import Counter
+
+import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from quillstat.llm import stages
@@ -27,3 +31,35 @@ def test_only_long_shared_runs_make_duplicates(spark):
                                  "doc_id long, text string")
     assert {r["doc_id"] for r in near_duplicates(docs).where("kept").collect()} == {1, 4, 5}
     assert {r["doc_id"] for r in stages.distinct_texts(spark, docs, "").collect()} == {1, 2, 4, 5}
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, data_root, tmp_path_factory):
+    """A folder with documents whose ids are null, shared or repeated."""
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("lang = 'en' AND n_chars BETWEEN 400 AND 4000")
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 4 == 0, None).when(
+        F.col("doc_id") % 4 == 1, 1).otherwise(F.col("doc_id")))
+    docs.union(docs.limit(9)).write.parquet(f"{folder}/documents.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_every_row_is_accounted_for(spark, odd_corpus):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    texts = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd_corpus).cache()
+        texts[name] = Counter((r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect())
+    start = Counter((r["doc_id"], r["text"]) for r in spark.read.parquet(f"{odd_corpus}/documents.parquet").collect())
+    assert texts["language"] == start and max(start.values()) > 1
+    # Repeated rows shrink to one; an id shared by different texts costs none of them.
+    assert max(texts["near_duplicates"].values()) == 1
+    assert len({t for _, t in texts["near_duplicates"]}) > 0.7 * len({t for _, t in start})
+    assert None in {i for i, _ in texts["secrets"]}
+    mixed = corpus_pipeline.run(spark, odd_corpus)
+    copies = Counter((r["doc_id"], r["text"]) for r in mixed.collect())
+    assert set(copies) <= set(texts["secrets"]) and max(copies.values()) <= 2
+    assert {i for i, _ in copies} >= {None, 1}
+    words = lambda rows: sum(n * len((t or "").split()) for (_, t), n in rows.items())
+    assert 1.3 * words(texts["secrets"]) < words(copies) < 1.6 * words(texts["secrets"])

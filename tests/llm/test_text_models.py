@@ -1,3 +1,4 @@
+import itertools
 import os
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillstat.llm import language, toxicity
-from quillstat.llm.deobfuscate import DISGUISED, CharacterModel, restore
+from quillstat.llm.deobfuscate import DISGUISED, CharacterModel, lattice, restore
 from quillstat.llm.token_counts import count_tokens, piece_endings, pretokens, trie_counts
 
 
@@ -38,7 +39,7 @@ def test_document_tokens(documents, rows):
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = language.fold(F.col("doc_id"), 3) == 1
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "123 !?"), (-4, "\x00"), (-5, "the"),
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "123 !?"), (-4, "\x00"), (-5, "the"), (-7, "½"), (-8, "5² = 25"),
                                  (-6, "жщ ыъэ юяж " * 20)],
                                 "doc_id long, text string")
     model = language.learn_languages(docs.where(~held_out))
@@ -48,7 +49,7 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert not any(r["rejected"] for r in known)
     rest = {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in found.where("doc_id < 0").collect()}
     assert rest.pop(-6)[1]
-    assert rest == {**{i: ("und", True) for i in (-1, -2, -3, -4)}, -5: ("en", False)}
+    assert rest == {**{i: ("und", True) for i in (-1, -2, -3, -4, -7, -8)}, -5: ("en", False)}
 
 
 def test_probabilities_sum_to_one():
@@ -80,6 +81,15 @@ def test_small_language_keeps_all_its_sequences(spark, monkeypatch):
         assert np.allclose(level.log_p, want.log_p) and np.allclose(level.log_rest, want.log_rest)
 
 
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([("nice and plain words " * 9, "en"), ("\u4e00\u4e8c\u4e09\u56db" * 40, "zh"),
+                                  ("\U00020000" * 99, "rare")], "text string, lang string")
+    model = language.learn_languages(docs)
+    assert model.decide(["nice \U0001F600\U0001F600\U0001F600\U0001F600", "\U00020001" * 5])[0] == ["en", "rare"]
+    # Each language is measured by its own texts.
+    assert np.isfinite(model.usual).all() and len(set(model.usual[:, 0])) == 3
+
+
 def test_nothing_to_learn(documents):
     model = language.learn_languages(documents.limit(0))
     assert {r["lang_pred"] for r in language.identify_languages(documents, model).collect()} == {"und"}
@@ -91,6 +101,27 @@ def test_disguised_words_are_restored():
         assert restore(DISGUISED.search(f"oh {hidden} !")[0], model) == plain
 
 
+def test_restoring_equals_search_over_all_readings():
+    model = CharacterModel([("gaggle", 3), ("bottle", 5), ("battles", 2), ("silly", 4), ("lib", 7)])
+
+    def score(text):
+        marked = f"^^{text}$"
+        return sum(model.step(marked[i - 2:i], marked[i]) for i in range(2, len(marked)))
+    for word in ("6a66le", "b0ttt1e", "8at+1es", "5i111y", "1|b", "666"):
+        readings = map("".join, itertools.product(*lattice(word)))
+        assert score(restore(word, model)) == pytest.approx(max(map(score, readings)))
+
+
+def test_long_disguises_read_like_plain_words():
+    model = CharacterModel([("trash", 50), ("you", 90), ("are", 90), ("silly", 50)])
+    long = "tr" + "a" * 1000 + "sh"
+    assert restore(DISGUISED.search(long)[0], model) == "trash"
+    spaced = " ".join("youaretrash" * 20)
+    found = toxicity.spaced_features(spaced, toxicity.Restorer(model))
+    assert {"you", "are", "trash"} <= found
+    assert toxicity.token_features(long, toxicity.Restorer(model)) >= {"trash"}
+
+
 def test_rare_words_of_all_texts_help_restoring(spark):
     common = " ".join("".join(chr(97 + i // 15 ** k % 15) for k in range(4)) for i in range(25_000))
     docs = spark.createDataFrame([(1, common, 0), (2, common, 0), (3, "zuv zuv", 0), (4, "zuw", None), (5, None, None)],

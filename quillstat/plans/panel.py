@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.operators import smoothing, timeseries as ts, trend, trend_studies as studies
-from quillstat.operators.sales import SERIES, sales_clean
+from quillstat.operators import fit_store, smoothing, timeseries as ts, trend, trend_studies as studies
+from quillstat.operators.sales import SERIES, distinct_stores, sales_clean
 from quillstat.operators.scalar import attach_row
 from quillstat.session import fresh_path
 from quillstat.sources import read_table
@@ -90,10 +90,19 @@ def recency_weights(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) ->
 
 
 def design(spark: SparkSession, folder: str, family: str | None = DEFAULT_FAMILY,
-           cut: str = DEFAULT_CUT) -> DataFrame:
+           cut: str = DEFAULT_CUT, max_stores: int | None = None) -> DataFrame:
+    """Design rows of one family's series, or of all with ``family=None``.
+
+    ``max_stores`` keeps the family's first few stores, for a quick trial.
+    """
     stores, holidays = _dims(spark, folder)
-    return ts.design_rows(_history(spark, folder, cut, family), _future(spark, folder, family),
-                          stores, holidays, LAG_DAYS)
+    history = _history(spark, folder, cut, family)
+    if max_stores is not None:
+        if family is None:
+            raise ValueError("max_stores needs a family")
+        first = distinct_stores(read_table(spark, folder, "store_sales"), family, max_stores)
+        history = history.join(F.broadcast(first.select("store_nbr")), "store_nbr", "left_semi")
+    return ts.design_rows(history, _future(spark, folder, family), stores, holidays, LAG_DAYS)
 
 
 def trend_design_matrix(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,
@@ -103,9 +112,10 @@ def trend_design_matrix(spark: SparkSession, folder: str, family: str = DEFAULT_
 
 
 def panel_fit(spark: SparkSession, folder: str, family: str | None = DEFAULT_FAMILY,
-              cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+              cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA,
+              max_stores: int | None = None) -> DataFrame:
     """Trend fit of every series (one family, or all with ``family=None``)."""
-    return trend.fit_panel(design(spark, folder, family, cut), lam)
+    return trend.fit_panel(design(spark, folder, family, cut, max_stores), lam)
 
 
 def _decomposition(spark, folder, fit) -> DataFrame:
@@ -118,9 +128,13 @@ def _decomposition(spark, folder, fit) -> DataFrame:
 
 
 def panel_decomposition(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,
-                        cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
-    """Actual, fitted and trend of every store's series of one family, with geography."""
-    return _decomposition(spark, folder, panel_fit(spark, folder, family, cut, lam))
+                        cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA,
+                        max_stores: int | None = None) -> DataFrame:
+    """Actual, fitted and trend of every store's series of one family, with geography.
+
+    ``max_stores`` fits the family's first few stores only.
+    """
+    return _decomposition(spark, folder, panel_fit(spark, folder, family, cut, lam, max_stores))
 
 
 def panel_decomposition_all(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
@@ -187,6 +201,28 @@ def trend_penalty_search(spark: SparkSession, folder: str, penalties: Sequence[f
     return studies.penalty_errors(*_held_out_design(spark, folder, horizon, cut), penalties)
 
 
+def sales_drivers(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
+                  lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Units that promotions, paydays and holidays added to every series."""
+    return trend.driver_units(design(spark, folder, None, cut), ts.REGRESSORS, lam)
+
+
+def panel_refresh(spark: SparkSession, folder: str, late_ids: int = 20, cut: str = DEFAULT_CUT,
+                  lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Keep a store of fits over two deliveries: all sales rows but the latest, then those.
+
+    The second delivery holds the rows with the ``late_ids`` largest distinct ids and
+    refits only the series that it changes.  One row per fitted series.
+    """
+    sales = read_table(spark, folder, "store_sales")
+    late = [r["id"] for r in sales.select("id").distinct().orderBy(F.desc("id")).limit(late_ids).collect()]
+    is_late = F.col("id") >= F.lit(min(late, default=0))
+    path, refresh = fresh_path(spark, "fit-store"), ""
+    for delivery in (sales.where(~is_late), sales.where(is_late)):
+        refresh = fit_store.refresh_fits(delivery, path, _future(spark, folder), *_dims(spark, folder), cut, lam, LAG_DAYS)
+    return fit_store.refresh_report(spark, path, refresh)
+
+
 def sales_anomalies(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
                     lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Days on which a series sold far more or less than its fitted model explains."""

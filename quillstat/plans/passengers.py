@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.labels import count_rate_label, cut_bands, label_of, percent_label, recode
 from quillstat.operators import distribution as dist
-from quillstat.operators import profile
+from quillstat.operators import logistic, profile
 from quillstat.operators import summaries as summ
 from quillstat.sources import read_table
 
@@ -89,6 +89,18 @@ def banded_survival_rate(spark: SparkSession, folder: str) -> DataFrame:
                         percent_label(F.col("survival_rate")).alias("rate_label"))
 
 
+def survival_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of sex, class, age band and fare on the odds of survival, each with the others held fixed."""
+    band = cut_bands(F.col("age"), AGE_BREAKS)
+    known = _passengers(spark, folder).withColumn("band", band).filter(
+        F.col("survived").isin(0, 1) & F.col("sex").isin(*SEX_LEVELS) & F.col("pclass").isin(1, 2, 3)
+        & F.col("band").isNotNull() & F.col("fare").isNotNull())
+    terms = {"intercept": F.lit(1), "female": F.col("sex") == "female",
+             **{f"class_{c}": F.col("pclass") == c for c in (2, 3)},
+             **{f"band_{b}": F.col("band") == b for b in (1, 2, 4, 5)}, "fare_100": F.col("fare") / 100}
+    return logistic.separate_effects(known, "survived", terms)
+
+
 def age_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
     """Counts of ages in equal-width bins, missing ages dropped, empty bins kept."""
     return dist.histogram(_passengers(spark, folder), "age", bins)

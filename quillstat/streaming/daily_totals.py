@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.operators.merge import merge_batch, read_target
+from quillstat.operators.merge import merge_batch, read_latest
 from quillstat.sources.ingest import SALES_SCHEMA
 
 TOTALS_COLUMNS = ["date", "family", "total_sales", "n_stores", "n_missing"]
@@ -32,8 +32,7 @@ def _batch_writer(latest_path: str, totals_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         merge_batch(spark, batch, latest_path)
-        dates = batch.select("date").distinct()
-        latest = read_target(spark, latest_path).join(F.broadcast(dates), "date", "left_semi")
+        latest = read_latest(spark, latest_path, dates=batch.select("date").distinct())
         (totals_of(latest).repartition("date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(totals_path))

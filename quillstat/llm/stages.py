@@ -60,7 +60,9 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         F.col("doc_id").isNull().alias("without"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"),
         F.col("_row").alias("row")).alias("place"))
     members = materialize(found.join(ids, "_row"), "members")
-    first = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("size")).where("size > 1")
+    # Written first, so that the join can split a group with very many members.
+    first = materialize(members.groupBy("component_id").agg(
+        F.min("place").alias("first"), F.count("*").alias("size")).where("size > 1"), "first-members")
     return _without(numbered, members.join(first, "component_id").where("_row <> first.row").select(
         F.col("_row").alias("doc_id")))
 

@@ -7,6 +7,7 @@ of days) at a time; Spark partitions the series across tasks.
 from __future__ import annotations
 
 import heapq
+from collections import deque
 
 import numpy as np
 
@@ -17,44 +18,51 @@ def tv_denoise(z: np.ndarray, w: np.ndarray, lam: float) -> np.ndarray:
     Taut-string method: with cumulative weights W and cumulative weighted
     values S, the cumulative fit T is the shortest path from (0, 0) to
     (W_n, S_n) through the tube |S_k - T_k| <= lam, and t_i is its slope on
-    [W_{i-1}, W_i].  From each anchor the feasible slope interval is narrowed
-    point by point; when it empties the string bends at the point that set
-    the violated bound.
+    [W_{i-1}, W_i].  Two queues hold the taut paths from the last fixed bend to
+    the newest points of the tube's upper and lower wall.  A point enters and
+    leaves each queue once, so time grows in proportion to the length.
     """
     z = np.asarray(z, dtype=float)
     n = z.size
     if n <= 1 or lam <= 0:
         return z.copy()
     w = np.asarray(w, dtype=float)
-    cw = np.concatenate(([0.0], np.cumsum(w)))
-    cs = np.concatenate(([0.0], np.cumsum(w * z)))
-    t = np.empty(n)
-    a, ta = 0, 0.0
-    while a < n:
-        k = np.arange(a + 1, n + 1)
-        dw = cw[k] - cw[a]
-        r = np.full(k.size, float(lam))
-        r[-1] = 0.0
-        low = (cs[k] - r - ta) / dw
-        up = (cs[k] + r - ta) / dw
-        lo_run = np.maximum.accumulate(low)
-        hi_run = np.minimum.accumulate(up)
-        bad = np.flatnonzero(lo_run > hi_run)
-        if bad.size == 0:
-            t[a:] = (cs[n] - ta) / (cw[n] - cw[a])
-            break
-        m = bad[0]
-        if up[m] < lo_run[m - 1]:
-            j = m - 1 - int(np.argmax(low[:m][::-1]))
-            slope, node = lo_run[m - 1], int(k[j])
-            tnode = cs[node] - lam
-        else:
-            j = m - 1 - int(np.argmin(up[:m][::-1]))
-            slope, node = hi_run[m - 1], int(k[j])
-            tnode = cs[node] + lam
-        t[a:node] = slope
-        a, ta = node, tnode
-    return t
+    total, middle = np.cumsum(w), np.cumsum(w * z)
+    mean = middle[-1] / total[-1]
+    if np.max(np.abs(middle - mean * total)) <= lam:  # a straight string fits the tube
+        return np.full(n, mean)
+    xs = total.tolist()
+    walls = (middle + lam).tolist(), (middle - lam).tolist()
+    upper, lower = deque(), deque()
+    bend_x = bend_y = 0.0
+    bends, slopes = [], []
+
+    def reach(k, y, own, other, side):
+        """Stretch the path of one wall (side 1: upper, -1: lower) to its point k."""
+        nonlocal bend_x, bend_y
+        x = xs[k]
+        while own:
+            _, last_x, last_y, last_slope = own[-1]
+            slope = (y - last_y) / (x - last_x)
+            if side * (slope - last_slope) > 0:
+                own.append((k, x, y, slope))
+                return
+            own.pop()
+        slope = (y - bend_y) / (x - bend_x)
+        while other and side * (other[0][3] - slope) > 0:
+            at, bend_x, bend_y, fixed = other.popleft()
+            bends.append(at)
+            slopes.append(fixed)
+            slope = (y - bend_y) / (x - bend_x)
+        own.append((k, x, y, slope))
+
+    for k in range(n - 1):
+        reach(k, walls[0][k], upper, lower, 1)
+        reach(k, walls[1][k], lower, upper, -1)
+    reach(n - 1, float(middle[-1]), upper, lower, 1)
+    bends += [point[0] for point in upper]
+    slopes += [point[3] for point in upper]
+    return np.repeat(slopes, np.diff(bends, prepend=-1))
 
 
 def segment_ids(t: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.labels import percent_label
 from quillstat.functions.lists import parse_list_cell as parse_cell
-from quillstat.operators import profile
+from quillstat.operators import patterns, profile
 from quillstat.operators import summaries as summ
 from quillstat.sources import read_table
 
@@ -60,6 +60,17 @@ def family_conditional_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summ.conditional_counts(_fungi(spark, folder), "family", "class", "p", "e")
 
 
+def edibility_patterns(spark: SparkSession, folder: str, percent: float = 1) -> DataFrame:
+    """Every common combination of traits and how much likelier than usual it is poisonous."""
+    lists = {c: parse_cell(F.col(c)) for c in ("cap_shape", "cap_color", "habitat", "season")}
+    found = patterns.marked_patterns(_fungi(spark, folder), patterns.trait_list(["family", "does_bruise_or_bleed"], lists),
+                                     F.col("class") == "p", percent)
+    return found.select(
+        F.array_join("set", " & ").alias("traits"), F.size("set").alias("n_traits"), "n",
+        F.col("n_marked").alias("n_poisonous"), F.col("rate").alias("poisonous_rate"),
+        (F.col("rate") / F.nullif(F.col("whole_rate"), F.lit(0.0))).alias("lift"))
+
+
 def top_n_with_ties(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n most common families, keeping every family tied with the n-th."""
     counts = family_conditional_counts(spark, folder)

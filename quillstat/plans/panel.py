@@ -7,6 +7,7 @@ holds the days to forecast.  A series is (store_nbr, family as stored).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from quillstat.operators import fit_store, smoothing, timeseries as ts, trend, trend_studies as studies
 from quillstat.operators.sales import SERIES, distinct_stores, sales_clean
 from quillstat.operators.scalar import attach_row
-from quillstat.session import fresh_path
+from quillstat.session import fresh_path, materialize
 from quillstat.sources import read_table
 
 DEFAULT_FAMILY = "GROCERY STAPLES"
@@ -151,11 +152,11 @@ def family_forecast(spark: SparkSession, folder: str, family: str = DEFAULT_FAMI
 
 def forecast_frame(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
                    lam: float = DEFAULT_LAMBDA) -> DataFrame:
-    """(id, sales) for every future row; 0 where the series has no fit rows."""
+    """Forecast sales of every future row with its id and series; 0 where the series has no fit rows."""
     fc = trend.forecasts(panel_fit(spark, folder, None, cut, lam))
     fut = read_table(spark, folder, "sales_future").select("id", *SERIES, "date")
     return (fut.join(fc, SERIES + ["date"], "left")
-            .select("id", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("sales")))
+            .select("id", *SERIES, "date", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("sales")))
 
 
 SUBMISSION_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
@@ -171,7 +172,7 @@ def forecast_submission(spark: SparkSession, folder: str, out_path: str | None =
                         cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Forecast every future row, write the (id, sales) CSV and return what was written."""
     path = out_path or fresh_path(spark, "submission")
-    write_submission(forecast_frame(spark, folder, cut, lam), path)
+    write_submission(forecast_frame(spark, folder, cut, lam).select("id", "sales"), path)
     return spark.read.option("header", True).schema(SUBMISSION_SCHEMA).csv(path)
 
 
@@ -195,6 +196,32 @@ def forecast_backtest(spark: SparkSession, folder: str, horizon: int = LAG_DAYS,
     return trend.forecast_errors(trend.forecasts(trend.fit_panel(design_rows, lam)), held_out)
 
 
+def forecast_ranges(spark: SparkSession, folder: str, runs: int = 4, horizon: int = LAG_DAYS,
+                    cut: str = DEFAULT_CUT, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Forecast of each family per store, state and overall, with a low and a high value.
+
+    The panel is refitted ``runs`` times, each time with ``horizon`` more of the latest
+    days unseen, and forecasts the next ``horizon`` days.  The errors of these forecasts,
+    added up per store, state and overall, give each total's range.
+    """
+    stores, holidays = _dims(spark, folder)
+    last = read_table(spark, folder, "store_sales").agg(F.max("date").alias("_last"))
+    asked = _future(spark, folder).select(*SERIES).distinct()
+    history = materialize(attach_row(_history(spark, folder, cut), last)
+                          .join(asked, SERIES, "left_semi"), "ranges-history")
+    errors = []
+    for run in range(runs):
+        end = F.date_sub("_last", run * horizon)
+        known = history.filter(F.col("date") <= F.date_sub(end, horizon))
+        unseen = history.filter((F.col("date") > F.date_sub(end, horizon)) & (F.col("date") <= end))
+        fit = trend.fit_panel(ts.design_rows(known, unseen, stores, holidays, LAG_DAYS), lam)
+        errors.append(unseen.filter(F.col("sales").isNotNull()).join(trend.forecasts(fit), [*SERIES, "date"])
+                      .select(*SERIES, "date", (F.col("sales") - F.col("forecast")).alias("error")))
+    return studies.ranges_from_errors(
+        ts.enrich_stores(forecast_frame(spark, folder, cut, lam), stores),
+        ts.enrich_stores(reduce(DataFrame.unionByName, errors), stores))
+
+
 def trend_penalty_search(spark: SparkSession, folder: str, penalties: Sequence[float] = PENALTIES,
                          horizon: int = LAG_DAYS, cut: str = DEFAULT_CUT) -> DataFrame:
     """Held-out forecast error per family and trend penalty, each family's best one marked."""
@@ -280,8 +307,7 @@ def fused_smooth(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
 def lasso_smooth(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT,
                  k: int = 30) -> DataFrame:
     """Lasso smoothing (identity design with intercept) of every series, k-th grid penalty."""
-    return smoothing.smooth_all(_smoother_rows(spark, folder, cut), k, fused=False).select(
-        *SERIES, "date", "sales", "lasso")
+    return smoothing.lasso_smooth(_smoother_rows(spark, folder, cut), k)
 
 
 def smoother_comparison(spark: SparkSession, folder: str, family: str = DEFAULT_FAMILY,

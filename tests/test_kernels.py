@@ -37,6 +37,14 @@ def test_tv_certificate_random(seed):
     assert tv_certificate(z, w, lam, t) < 1e-8 * max(lam, 1)
 
 
+@pytest.mark.parametrize("lam", [20.0, 2000.0])
+def test_tv_long_series(lam):
+    rng = np.random.default_rng(1)
+    z = np.cumsum(rng.normal(size=100_000)) + 20 * rng.normal(size=100_000)
+    w = np.ones(z.size)
+    assert tv_certificate(z, w, lam, tv_denoise(z, w, lam)) < 1e-5
+
+
 def test_tv_edge_cases():
     assert tv_denoise(np.array([]), np.array([]), 1.0).size == 0
     assert np.allclose(tv_denoise(np.array([4.0]), np.array([1.0]), 5.0), [4.0])

@@ -1,14 +1,17 @@
 """Exact distribution statistics: quantiles, box plots, histograms.
 
 Quantiles interpolate linearly between order statistics (position
-``1 + (n - 1) p``).  They are computed from value counts and a running count
-per group that is split into value-range buckets, so a group's work is
-spread over many tasks and nothing holds a group's values in memory.
+``1 + (n - 1) p``).  A first pass sketches each group's distribution and
+brackets the wanted positions; a second one keeps the values inside the
+brackets and only counts the rest, so few rows are shuffled and ranked.
+Statistics that need every distinct value use ``running_counts`` instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from quillstat.operators.scalar import attach_row
 
 # Value ranges that each group's distinct values are cut into.
 VALUE_RANGES = 16
+#: A sketch is off by at most one position in this many; groups up to this size are ranked whole.
+SKETCH_ACCURACY = 10_000
 
 
 def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,14 +64,29 @@ def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: st
             .drop("_bucket", "_offset"))
 
 
-def value_counts_ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct (keys, value) with count, 0-based rank range [lo, hi) and group size n.
+def ranked_around(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Values near the quantiles ``probs`` with count ``c``, 0-based rank range [lo, hi) and group size ``n``.
 
-    Nulls in ``value`` are dropped.
+    All rows between two brackets become one row with their largest value.
+    A bracket reaches four times the sketch's error to each side, so a group
+    of n rows ranks about n / 1,000 of them for each quantile.  Nulls in
+    ``value`` are dropped; NaN counts as the largest value.
     """
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")))
-    return running_counts(counts, keys, value)
+    rows = df.where(F.col(value).isNotNull())
+    v = F.nanvl(F.col(value).cast("double"), F.lit(float("inf")))
+    reach = 4 / SKETCH_ACCURACY
+    edges = [edge for p in probs for edge in (max(p - reach, 0.0), min(p + reach, 1.0))]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                     F.percentile_approx(v, edges, SKETCH_ACCURACY).alias("_edges"))
+    low, high = ([F.col("_edges")[i] for i in range(first, len(edges), 2)] for first in (0, 1))
+    inside = reduce(or_, [v.between(a, b) for a, b in zip(low, high)], F.col("n") <= SKETCH_ACCURACY)
+    counts = (_join_groups(rows.select(*keys, value), groups, keys)
+              .groupBy(*keys, "n", F.when(inside, F.col(value)).alias("_kept"),
+                       F.when(~inside, sum((v > a).cast("int") for a in low)).alias("_gap"))
+              .agg(F.count(F.lit(1)).alias("c"), F.max(value).alias(value)))
+    so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("hi", F.sum("c").over(so_far)).withColumn("lo", F.col("hi") - F.col("c"))
+            .drop("_kept", "_gap"))
 
 
 def _pick(pos, value: str):
@@ -75,7 +95,7 @@ def _pick(pos, value: str):
 
 
 def quantile_aggs(value: str, probs: Sequence[float], names: Sequence[str]):
-    """Aggregates over ``value_counts_ranked`` rows giving type-7 quantiles."""
+    """Aggregates over ranked value counts giving type-7 quantiles."""
     out = []
     for p, name in zip(probs, names):
         h = (F.col("n") - 1) * F.lit(float(p))
@@ -89,9 +109,8 @@ def quantile_aggs(value: str, probs: Sequence[float], names: Sequence[str]):
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Per-group n and linearly interpolated quantiles of ``value`` (nulls dropped)."""
-    ranked = value_counts_ranked(df, keys, value)
-    return ranked.groupBy(*keys).agg(F.max("n").alias("n"),
-                                     *quantile_aggs(value, probs, names))
+    return ranked_around(df, keys, value, probs).groupBy(*keys).agg(
+        F.max("n").alias("n"), *quantile_aggs(value, probs, names))
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -102,28 +121,14 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     upper at least q3 (for 1, 2, 3, 10 they are 1 and 4.75).  Values beyond
     the whiskers are the outliers.
     """
-    ranked = value_counts_ranked(df, keys, value)
-    q = ranked.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *quantile_aggs(value, [0.25, 0.5, 0.75], ["q1", "median", "q3"]))
-    q = (q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-         .withColumn("_lo_fence", F.col("q1") - 1.5 * F.col("_iqr"))
-         .withColumn("_hi_fence", F.col("q3") + 1.5 * F.col("_iqr")))
-    joined = ranked.join(q, list(keys))
-    v = F.col(value)
-    whiskers = joined.groupBy(*keys).agg(
-        F.least(F.min(F.when(v >= F.col("_lo_fence"), v)), F.max("q1"))
-        .alias("lower_whisker"),
-        F.greatest(F.max(F.when(v <= F.col("_hi_fence"), v)), F.max("q3"))
-        .alias("upper_whisker"))
-    out = q.join(whiskers, list(keys))
-    outliers = (ranked.join(whiskers, list(keys))
-                .groupBy(*keys).agg(F.sum(F.when(
-                    (v < F.col("lower_whisker")) | (v > F.col("upper_whisker")),
-                    F.col("c")).otherwise(0)).alias("n_outliers")))
-    return (out.join(outliers, list(keys))
-            .select(*keys, "n", "q1", "median", "q3", "lower_whisker",
-                    "upper_whisker", F.col("n_outliers").cast("bigint")))
+    q = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    v, reach = F.col(value), 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = v < F.col("q1") - reach, v > F.col("q3") + reach
+    box = ["n", "q1", "median", "q3"]
+    return (df.where(v.isNotNull()).select(*keys, value).join(q, list(keys)).groupBy(*keys, *box).agg(
+        F.least(F.min(F.when(~low, v)), F.first("q1")).alias("lower_whisker"),
+        F.greatest(F.max(F.when(~high, v)), F.first("q3")).alias("upper_whisker"),
+        F.count_if(low | high).alias("n_outliers")))
 
 
 def box_outliers(df: DataFrame, stats: DataFrame, keys: Sequence[str],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.operators.distribution import quantile_aggs, running_counts
+from quillstat.operators.distribution import exact_quantiles, quantile_aggs, running_counts
 from quillstat.operators.scalar import attach_row
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -72,13 +72,11 @@ def column_summary(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)])).alias("kv")).select("n", "kv.*")
     out = meta.join(missing, "column_name")
     if numeric:
-        from quillstat.operators.distribution import value_counts_ranked
-        ranked = value_counts_ranked(_long_numeric(df, numeric), ["column_name"], "value")
-        stats = ranked.groupBy("column_name").agg(
-            F.min("value").alias("min"),
-            *quantile_aggs("value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]),
-            (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
-            F.max("value").alias("max"))
+        values = _long_numeric(df, numeric)
+        quartiles = exact_quantiles(values, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        stats = (values.where("value IS NOT NULL").groupBy("column_name")
+                 .agg(F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"))
+                 .join(quartiles.drop("n"), "column_name"))
         out = out.join(stats, "column_name", "left")
     else:
         for c in ["min", "q1", "median", "mean", "q3", "max"]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quillstat.operators import distribution as dist
 from quillstat.operators import sales as ops
+from quillstat.session import materialize
 from quillstat.sources import read_table
 
 DEFAULT_FAMILY = "GROCERY STAPLES"
@@ -50,7 +51,7 @@ def weekday_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of daily total sales per weekday."""
-    days = weekday_daily_totals(spark, folder)
+    days = materialize(weekday_daily_totals(spark, folder), "days")
     stats = dist.box_stats(days, ["weekday_order", "weekday_label"], "total_sales")
     return stats.select("weekday_label", "weekday_order", "n", "q1", "median", "q3",
                         "lower_whisker", "upper_whisker", "n_outliers")
@@ -58,7 +59,7 @@ def weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Days whose total sales fall outside their weekday's whiskers."""
-    days = weekday_daily_totals(spark, folder)
+    days = materialize(weekday_daily_totals(spark, folder), "days")
     stats = dist.box_stats(days, ["weekday_order"], "total_sales")
     return dist.box_outliers(days, stats, ["weekday_order"], "total_sales").select(
         "date", "weekday_label", "total_sales", "side")

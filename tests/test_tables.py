@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,20 @@ def test_exact_quantiles_across_buckets(spark):
     for g, arr in vals.items():
         assert [q[g].p10, q[g].p50, q[g].p90] == pytest.approx(
             list(np.quantile(arr, [0.1, 0.5, 0.9])))
+
+
+def test_large_groups_rank_only_values_near_their_quantiles(spark):
+    rng = np.random.default_rng(5)
+    vals = {"spread": rng.gamma(0.5, 3.0, size=120_000), "tied": np.round(rng.normal(size=90_000), 1),
+            "one value": np.full(20_000, 2.5), "small": rng.normal(size=9)}
+    df = spark.createDataFrame(pd.DataFrame({"g": np.repeat(list(vals), [v.size for v in vals.values()]),
+                                             "v": np.concatenate(list(vals.values()))})).repartition(7)
+    probs = [0.0, 0.05, 0.5, 0.999, 1.0]
+    got = {r.g: [r.a, r.b, r.c, r.d, r.e] for r in dist.exact_quantiles(df, ["g"], "v", probs, list("abcde")).collect()}
+    assert got == {g: pytest.approx(list(np.quantile(v, probs)), abs=1e-12) for g, v in vals.items()}
+    ranked = {r.g: r["count"] for r in dist.ranked_around(df, ["g"], "v", [0.5]).groupBy("g").count().collect()}
+    assert ranked["small"] == 9 and 50 < ranked["spread"] < 240
+    box = {r.g: r for r in dist.box_stats(df, ["g"], "v").collect()}["spread"]
+    q1, q3 = np.quantile(vals["spread"], [0.25, 0.75])
+    kept = vals["spread"][vals["spread"] <= q3 + 1.5 * (q3 - q1)]
+    assert (box.upper_whisker, box.n_outliers) == (kept.max(), 120_000 - kept.size)

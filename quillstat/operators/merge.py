@@ -28,19 +28,15 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
     return read_latest(spark, path)
 
 
-def read_latest(spark: SparkSession, path: str, since: str | None = None, series: DataFrame | None = None,
-                dates: DataFrame | None = None) -> DataFrame:
-    """The latest row of every sales day from ``since`` on, of the listed ``series`` and ``dates``.
+def read_latest(spark: SparkSession, path: str, since: str | None = None,
+                series: DataFrame | None = None) -> DataFrame:
+    """The latest row of every sales day from ``since`` on, of the listed ``series``.
 
     Rows are chosen before the latest ones are found, so only what is asked for is sorted.
     """
     rows = spark.read.schema(SALES_SCHEMA).parquet(path)
     if series is not None:
         rows = rows.join(series.select(*SERIES), SERIES, "left_semi")
-    if dates is not None:
-        days = dates.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
-        rows = rows.where(F.col("date").between(F.lit(days["first"]), F.lit(days["last"]))).join(
-            F.broadcast(dates.select("date").distinct()), "date", "left_semi")
     return sales_clean(rows, since).select(*COLUMNS)
 
 

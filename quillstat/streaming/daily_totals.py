@@ -1,61 +1,84 @@
 """Daily sales totals per family, kept current while sales rows stream in.
 
-Late corrections may revise any old day, so there is no watermark: the job
-keeps the latest row of every sales day in a keyed Parquet table (the
-upsert of ``quillstat.operators.merge``) and, for each micro-batch,
-recomputes the totals of only the dates that batch touched, overwriting
-those date partitions of the totals table.  A micro-batch stopped halfway is
-replayed (Structured Streaming's checkpoint records progress) and writes all
-totals of its dates again, so the tables end up the same.
+Late corrections may revise any old day, so there is no watermark.  The stream
+holds the latest row of every store as state under its day and family.  A
+micro-batch loads and changes only the days and families that its rows name,
+and appends their new totals, marked with the batch's number, to the totals
+table; readers keep the newest ones.  Structured Streaming's checkpoint holds
+progress and state together: a micro-batch stopped halfway runs again from the
+state before it and appends the same totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from quillstat.operators.merge import merge_batch, read_latest
+from quillstat.session import ship_package
 from quillstat.sources.ingest import SALES_SCHEMA
 
-TOTALS_COLUMNS = ["date", "family", "total_sales", "n_stores", "n_missing"]
+TOTALS_SCHEMA = "date date, family string, total_sales double, n_stores bigint, n_missing bigint"
+STATE_SCHEMA = "stores array<bigint>, ids array<bigint>, sales array<double>"
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
+class LatestSales(StatefulProcessor):
+    """State of one day and family: each store's sales by its row with the largest id."""
 
-def totals_of(latest: DataFrame) -> DataFrame:
-    """Per (date, family): sum of sales (null if all null), stores, missing sales."""
-    return latest.groupBy("date", "family").agg(
-        F.sum("sales").alias("total_sales"),
-        F.count_distinct("store_nbr").alias("n_stores"),
-        F.count_if(F.col("sales").isNull()).alias("n_missing"))
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._latest = handle.getValueState("latest", STATE_SCHEMA)
 
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        stored = self._latest.get()
+        latest = {store: (number, sales) for store, number, sales in zip(*stored)} if stored else {}
+        for row in rows:
+            if row.store_nbr not in latest or row.id > latest[row.store_nbr][0]:
+                latest[row.store_nbr] = (row.id, row.sales)
+        numbers, sales = zip(*latest.values())
+        self._latest.update((list(latest), list(numbers), list(sales)))
+        known = [s for s in sales if s is not None]
+        yield Row(date=key[0], family=key[1], total_sales=sum(known) if known else None,
+                  n_stores=sum(store is not None for store in latest), n_missing=len(sales) - len(known))
 
-def _batch_writer(latest_path: str, totals_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_batch(spark, batch, latest_path)
-        latest = read_latest(spark, latest_path, dates=batch.select("date").distinct())
-        (totals_of(latest).repartition("date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(totals_path))
-    return write
+    def close(self) -> None:
+        pass
 
 
-def run_daily_totals(spark: SparkSession, source_dir: str, latest_path: str,
-                     totals_path: str, checkpoint_path: str,
+def run_daily_totals(spark: SparkSession, source_dir: str, totals_path: str, checkpoint_path: str,
                      files_per_trigger: int = 1) -> None:
     """Process every file now in ``source_dir`` (Parquet sales rows) and stop.
 
-    ``checkpoint_path`` holds the stream's durable progress: a rerun resumes
-    after the last committed micro-batch and picks up new files only.
+    ``checkpoint_path`` holds the stream's durable progress and state: a rerun
+    resumes after the last committed micro-batch and picks up new files only.
+    A row without an id counts as older than every other.
     """
+    ship_package(spark)
+
+    def append(totals: DataFrame, batch: int) -> None:
+        totals.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("append").parquet(totals_path)
+
     stream = (spark.readStream.schema(SALES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_batch_writer(latest_path, totals_path))
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    number = F.coalesce("id", F.lit(-2 ** 63)).alias("id")
+    totals = (stream.select("date", "family", "store_nbr", number, "sales")
+              .groupBy("date", "family")
+              .transformWithState(LatestSales(), TOTALS_SCHEMA, outputMode="Update", timeMode="None"))
+    before = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, STORE)
+    try:
+        query = (totals.writeStream.outputMode("update").foreachBatch(append)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STORE_SETTING, before)
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return spark.read.parquet(totals_path).select(
-        "date", "family", "total_sales", F.col("n_stores").cast("bigint").alias("n_stores"),
-        F.col("n_missing").cast("bigint").alias("n_missing"))
+    """The newest totals of every day and family."""
+    newest = F.max_by(F.struct("total_sales", "n_stores", "n_missing"), "batch").alias("newest")
+    return (spark.read.parquet(totals_path).groupBy("date", "family").agg(newest)
+            .select("date", "family", "newest.*"))

@@ -32,14 +32,17 @@ def test_merge_in_any_order_again_and_after_a_partial_write(spark, tmp_path, bat
     assert spark.read.parquet(path).count() == before
 
 
-def test_stream_resumes_with_new_files(spark, tmp_path):
-    source, *state = [str(tmp_path / n) for n in ("source", "latest", "totals", "progress")]
-    for batch in (OLD, NEW):
+def test_stream_resumes_and_touches_only_the_days_of_a_batch(spark, tmp_path):
+    source, totals, progress = [str(tmp_path / n) for n in ("source", "totals", "progress")]
+    # The last delivery repeats a row and brings an outdated one.
+    for batch in (OLD, NEW, [NEW[0], (0, DAY, 2, "A", 99.0, 0), (6, DAY, None, "A", None, 0)]):
         spark.createDataFrame(batch, SALES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        run_daily_totals(spark, source, *state)
-    assert _rows(read_totals(spark, state[1])) == sorted([
-        (DAY, "A", 13.0, 2, 0), (dt.date(2016, 1, 3), "A", None, 1, 1), (dt.date(2016, 1, 4), "B", 1.0, 1, 0)],
+        run_daily_totals(spark, source, totals, progress)
+    assert _rows(read_totals(spark, totals)) == sorted([
+        (DAY, "A", 13.0, 2, 1), (dt.date(2016, 1, 3), "A", None, 1, 1), (dt.date(2016, 1, 4), "B", 1.0, 1, 0)],
         key=repr)
+    written = spark.read.parquet(totals).groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in written] == [2, 2, 1]
 
 
 def test_ingest_keeps_bad_lines_as_written(spark, tmp_path):

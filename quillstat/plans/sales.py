@@ -20,7 +20,7 @@ DEFAULT_CUT = "2016-01-01"
 
 def clean_sales(spark: SparkSession, folder: str, since: str | None = None,
                 family: str | None = None) -> DataFrame:
-    return ops.sales_clean(read_table(spark, folder, "store_sales"), since, family)
+    return ops.sales_clean(ops.by_series(read_table(spark, folder, "store_sales")), since, family)
 
 
 def sales_clean(spark: SparkSession, folder: str) -> DataFrame:

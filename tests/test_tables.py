@@ -40,6 +40,15 @@ def test_sales_clean_keeps_latest_correction(spark):
     assert since == 1
 
 
+def test_large_tables_are_dealt_out_by_series_in_bounded_tasks(spark, monkeypatch):
+    rows = sales_rows(spark, [(i, D(2016, 1, 1 + i % 9), i % 40, "A", 1.0, 0) for i in range(720)])
+    monkeypatch.setattr(sales, "TASK_ROWS", 20)
+    dealt = sales.by_series(rows).withColumn("task", F.spark_partition_id())
+    assert dealt.rdd.getNumPartitions() == 36
+    assert dealt.groupBy("store_nbr").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+    assert dealt.count() == 720
+
+
 def test_daily_and_family_totals_null_handling(spark):
     rows = [(1, D(2016, 1, 1), 1, "A", None, 0), (2, D(2016, 1, 1), 2, "A", None, 0),
             (3, D(2016, 1, 2), 1, "A", 2.0, 0), (4, D(2016, 1, 2), 1, "B", 3.0, 0)]

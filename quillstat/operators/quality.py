@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.operators.sales import SERIES
+from quillstat.operators.sales import SERIES, by_series
 from quillstat.operators.timeseries import holiday_scope
 
 
@@ -33,7 +33,7 @@ def quality_audit(sales: DataFrame) -> DataFrame:
     day and per series all reuse that exchange.
     """
     columns = [*SERIES, "date", "id", "sales", "onpromotion"]
-    distinct = (sales.select(*columns).repartition(*SERIES).groupBy(*columns)
+    distinct = (by_series(sales.select(*columns)).groupBy(*columns)
                 .agg(F.count(F.lit(1)).alias("_copies")))
     days = distinct.groupBy(*SERIES, "date").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))

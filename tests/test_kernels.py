@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quillstat.functions.fused import (first_knot, fit_trend, knot_path, lasso_identity_fit,
+from quillstat.functions.fused import (_mended_trend, first_knot, fit_trend, knot_path, lasso_identity_fit,
                                        trend_violation, tv_denoise)
 from quillstat.functions.penalized import fused_beta, fused_dual_at, fused_path_knots, lasso_cd
 
@@ -119,6 +119,27 @@ def test_fit_trend_worked_case_and_certificate():
     assert trend_violation(y, x, w, 25.0, beta, t) == pytest.approx(v)
 
 
+@pytest.mark.parametrize("lam", [2.0, 20.0])
+def test_fit_trend_lets_an_effect_explain_a_single_day(lam):
+    # A trend free to follow the promoted day leaves the effect without curvature there.
+    n = 42
+    x = np.zeros((n, 8))
+    x[np.arange(n), np.arange(n) % 7] = 1
+    x[10, 7] = 1
+    y = 5.0 + 20 * lam * x[:, 7] + (np.arange(n) >= 30)
+    beta, t, _, v = fit_trend(y, x, 0.5 + np.arange(n) / (n - 1), lam)
+    assert v < 1e-6
+    assert beta[7] == pytest.approx(20 * lam, rel=0.02) and np.ptp(t) < 1.01
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_trend_mended_from_another_equals_a_new_one(seed):
+    rng = np.random.default_rng(seed)
+    z, w, lam = np.cumsum(rng.normal(size=300)), rng.uniform(0.5, 1.5, 300), 10.0 ** (seed - 1)
+    near = tv_denoise(z + rng.normal(size=300), w, lam)
+    assert np.allclose(_mended_trend(z, w, lam, near), tv_denoise(z, w, lam), atol=1e-9)
+
+
 def test_lasso_cd_kkt():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(80, 12))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.operators.sales import SERIES, sales_clean
+from quillstat.operators.sales import SERIES, sales_clean, series_window
 from quillstat.sources.ingest import SALES_SCHEMA
 
 KEY = ["store_nbr", "family", "date"]
@@ -44,7 +44,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert ``batch`` into the table at ``path`` (larger id wins per sales day).
 
     The batch's first and last day are passed to the scan of the table, whose
-    files are sorted by date, so only row groups of those days are read.
+    files are sorted by date, so only row groups of those days are read.  Delivered
+    and stored rows of a series meet once: a stored row comes before a delivered
+    one with its id, and only delivered rows that lead their day are written.
     """
     create_target(spark, path)
     days = batch.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
@@ -52,11 +54,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
         return
     stored = (spark.read.schema(SALES_SCHEMA).parquet(path)
               .filter(F.col("date").between(F.lit(days["first"]), F.lit(days["last"])))
-              .select(*KEY, F.col("id").alias("_stored_id")))
-    incoming = sales_clean(batch.select(*COLUMNS))
-    beaten = [incoming[k] == stored[k] for k in KEY] + [stored["_stored_id"] >= incoming["id"]]
-    (incoming.join(stored, beaten, "left_anti").repartitionByRange("date", "store_nbr", "family")
-     .sortWithinPartitions("date").write.mode("append").parquet(path))
+              .select(*KEY, "id", F.lit(True).alias("_stored")))
+    both = batch.select(*COLUMNS, F.lit(False).alias("_stored")).unionByName(stored, allowMissingColumns=True)
+    before = F.lag("date").over(series_window("date", F.desc("id"), F.desc("_stored")))
+    (both.withColumn("_before", before).filter(~F.col("_stored") & ~F.col("date").eqNullSafe(F.col("_before")))
+     .select(*COLUMNS).sortWithinPartitions("date").write.mode("append").parquet(path))
 
 
 def batches_by_id(sales: DataFrame, bounds: list[int]) -> list[DataFrame]:

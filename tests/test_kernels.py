@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from quillstat.functions import fused
 from quillstat.functions.fused import (_mended_trend, first_knot, fit_trend, knot_path, lasso_identity_fit,
-                                       trend_violation, tv_denoise)
+                                       trend_objective, trend_violation, tv_denoise)
 from quillstat.functions.penalized import fused_beta, fused_dual_at, fused_path_knots, lasso_cd
 
 
@@ -119,17 +120,15 @@ def test_fit_trend_worked_case_and_certificate():
     assert trend_violation(y, x, w, 25.0, beta, t) == pytest.approx(v)
 
 
-@pytest.mark.parametrize("lam", [2.0, 20.0])
-def test_fit_trend_lets_an_effect_explain_a_single_day(lam):
-    # A trend free to follow the promoted day leaves the effect without curvature there.
-    n = 42
-    x = np.zeros((n, 8))
-    x[np.arange(n), np.arange(n) % 7] = 1
-    x[10, 7] = 1
-    y = 5.0 + 20 * lam * x[:, 7] + (np.arange(n) >= 30)
-    beta, t, _, v = fit_trend(y, x, 0.5 + np.arange(n) / (n - 1), lam)
-    assert v < 1e-6
-    assert beta[7] == pytest.approx(20 * lam, rel=0.02) and np.ptp(t) < 1.01
+def test_fit_trend_takes_no_steps_from_rounding_errors(monkeypatch):
+    # The trend follows every day, so the Hessian of the effects holds nothing but rounding errors.
+    rng = np.random.default_rng(0)
+    n, tried = 40, []
+    x = rng.uniform(0.1, 3, (n, 3))
+    y, w = rng.normal(size=n) * 1e4, 0.5 + np.arange(n) / (n - 1)
+    monkeypatch.setattr(fused, "trend_objective", lambda *a: tried.append(a) or trend_objective(*a))
+    *_, steps, _ = fit_trend(y, x, w, 1e-3, max_iter=5)
+    assert len(tried) <= 2 * steps + 1
 
 
 @pytest.mark.parametrize("seed", range(4))

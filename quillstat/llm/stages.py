@@ -22,8 +22,11 @@ SHINGLE_WORDS = 5
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number of their own in ``_row``, written so that the numbers stay."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Documents with a number of their own in ``_row``, written so that the numbers stay.
+
+    That is a copy of all texts, so it is packed more tightly than other tables.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", compression="zstd")
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:

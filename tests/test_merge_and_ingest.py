@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillstat.operators.merge import merge_batch, read_target
 from quillstat.operators.profile import value_frequencies
 from quillstat.plans.panel import forecast_backtest
-from quillstat.sources.ingest import SALES_SCHEMA, ingest_sales_csv
+from quillstat.sources.ingest import SALES_SCHEMA, ingest_sales_csv, parse_sales_csv, split_quarantine
 from quillstat.streaming.daily_totals import read_totals, run_daily_totals
 
 DAY = dt.date(2016, 1, 2)
@@ -55,6 +55,14 @@ def test_stream_renews_the_totals_of_a_day_once_for_many_files(spark, tmp_path):
     assert spark.read.parquet(totals).count() == 1
 
 
+def test_ingest_reads_its_source_once(spark, tmp_path):
+    source = tmp_path / "sales.csv"
+    source.write_text("id,date,store_nbr,family,sales,onpromotion\n1,2016-01-02,1,A,2.0,0\nx,2016-01-02,1,A,2.0,0\n")
+    good, bad = split_quarantine(parse_sales_csv(spark, str(source)))
+    source.unlink()
+    assert _rows(good) == [(1, DAY, 1, "A", 2.0, 0)] and _rows(bad) == [("x,2016-01-02,1,A,2.0,0",)]
+
+
 def test_ingest_keeps_bad_lines_as_written(spark, tmp_path):
     bad = [',2016-01-02,1,"A, B",5,0', "7,2016-13-02,1,A,5,0", "8,2016-01-02,1", "x,2016-01-02,1,A,5,0"]
     (tmp_path / "in").mkdir()

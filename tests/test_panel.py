@@ -5,6 +5,8 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from quillstat.functions.fused import knot_path
+from quillstat.operators import smoothing
 from quillstat.operators import timeseries as ts
 from quillstat.operators import trend
 
@@ -91,3 +93,14 @@ def test_grouped_fit_certificate_and_empty_series(spark):
     assert cert <= 1e-3 and bool(hist["converged"].iloc[0])
     fut = fit[fit["is_future"]]
     assert len(fut) == 3 and (fut["forecast"] == 0.0).all()
+
+
+def test_knot_paths_follow_dates_not_row_order(spark):
+    days = [(3, 3.0), (1, 0.0), (4, 3.0), (2, 10.0)]
+    rows = spark.createDataFrame([(s, "A", day(i), v) for i, v in days for s in (1, None)] + [(2, "A", day(1), 5.0)],
+                                 "store_nbr bigint, family string, date date, sales double")
+    got = {}
+    for r in smoothing.knot_paths(rows).orderBy("knot_index").collect():
+        got.setdefault((r.store_nbr, r.family), []).append(r["lambda"])
+    expected = list(knot_path(np.array([0.0, 10.0, 3.0, 3.0])))
+    assert got == {(1, "A"): expected, (None, "A"): expected}

@@ -104,3 +104,14 @@ def test_knot_paths_follow_dates_not_row_order(spark):
         got.setdefault((r.store_nbr, r.family), []).append(r["lambda"])
     expected = list(knot_path(np.array([0.0, 10.0, 3.0, 3.0])))
     assert got == {(1, "A"): expected, (None, "A"): expected}
+
+
+def test_forecasts_alone_equal_those_of_the_whole_fit(spark):
+    # Series 1 has a gap and unordered days, 2 no future, 3 no known sales.
+    rows = [(1, "A", day(i), i > 20, None if i in (5, 21, 22) else float(i % 7), [1.0, float(i % 3)]) for i in range(22, 0, -1)]
+    rows += [(2, "A", day(1), False, 4.0, [1.0, 0.0]), (3, "A", day(1), False, None, [1.0, 0.0]), (3, "A", day(2), True, None, [1.0, 0.0])]
+    design = spark.createDataFrame(
+        rows, "store_nbr bigint, family string, date date, is_future boolean, sales double, x array<double>")
+    whole = trend.fit_panel(design, 5.0).filter("is_future").orderBy("date").collect()
+    assert [r.date for r in whole] == [day(21), day(22)]
+    assert trend.fit_panel(design, 5.0, only_future=True).orderBy("date").collect() == whole
